@@ -41,3 +41,24 @@ def router_prices(spark: SparkSession, root: str) -> DataFrame:
 def dependent_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Each token with every token that wraps it, up to four levels."""
     return P.dependent_tokens(Ledger(spark, root).tokens)
+
+
+def daily_price_upsert(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
+    """The stored daily price table merged with today's prices: per (token, date) the highest block wins."""
+    from vaultscope.operators.blocks import day_end_blocks
+    from vaultscope.sources.sinks import upsert
+
+    L = Ledger(spark, root)
+    days = day_end_blocks(L.blocks, complete_only=False).select("date", "block")
+    px = P.price_at_blocks(L.tokens, L.state, days)
+    rows = px.join(days, "block").select("token", "date", "block", "price")
+    return upsert(stored, rows, ["token", "date"], "block")
+
+
+def run_daily_price_upsert(spark: SparkSession, root: str, table_dir: str) -> str:
+    """Merge into the stored price table (a new version per run) and return the written path."""
+    from vaultscope.sources.sinks import latest_version, write_new_version
+
+    version, path = latest_version(spark, table_dir)
+    stored = spark.read.parquet(path) if path else None
+    return write_new_version(daily_price_upsert(spark, root, stored), table_dir, version + 1)

@@ -50,6 +50,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def clean_strategy_events(raw: DataFrame) -> DataFrame:
+    """Strategy events with addresses in one spelling."""
+    return raw.select(
+        "block", "log_index", lower_addr("vault").alias("vault"), "event",
+        lower_addr("strategy").alias("strategy"), lower_addr("old_strategy").alias("old_strategy"),
+        lower_addr("new_strategy").alias("new_strategy"),
+    )
+
+
+def clean_registry_events(raw: DataFrame) -> DataFrame:
+    """Registry events with addresses in one spelling."""
+    return raw.select(
+        "block", "log_index", lower_addr("registry").alias("registry"), "event",
+        lower_addr("vault").alias("vault"), lower_addr("token").alias("token"), "api_version",
+        lower_addr("template").alias("template"), lower_addr("governance").alias("governance"), "tag",
+    )
+
+
 class Ledger:
     """The landed tables under one root folder, raw and with addresses in one spelling.
 
@@ -117,21 +135,11 @@ class Ledger:
 
     @cached_property
     def strategy_events(self) -> DataFrame:
-        e = self.raw("strategy_events").select(
-            "block", "log_index", lower_addr("vault").alias("vault"), "event",
-            lower_addr("strategy").alias("strategy"), lower_addr("old_strategy").alias("old_strategy"),
-            lower_addr("new_strategy").alias("new_strategy"),
-        )
-        return e.dropDuplicates(["block", "log_index"])
+        return clean_strategy_events(self.raw("strategy_events")).dropDuplicates(["block", "log_index"])
 
     @cached_property
     def registry_events(self) -> DataFrame:
-        e = self.raw("registry_events").select(
-            "block", "log_index", lower_addr("registry").alias("registry"), "event",
-            lower_addr("vault").alias("vault"), lower_addr("token").alias("token"), "api_version",
-            lower_addr("template").alias("template"), lower_addr("governance").alias("governance"), "tag",
-        )
-        return e.dropDuplicates(["block", "log_index"])
+        return clean_registry_events(self.raw("registry_events")).dropDuplicates(["block", "log_index"])
 
     @cached_property
     def metrics(self) -> DataFrame:
