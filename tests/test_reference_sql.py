@@ -3,7 +3,7 @@
 import pytest
 
 from tests.frames import diff, duck, duck_rows, spark_rows
-from vaultscope.plans import ledger, pricing, registry, tvl
+from vaultscope.plans import harvests, ledger, metrics, pricing, registry, streams, tvl, yields
 from vaultscope.plans.reference import reference_names, reference_sql
 
 QUERIES = {
@@ -30,6 +30,15 @@ QUERIES = {
     "tvl_series": tvl.tvl_series,
     "tvl_latest": tvl.tvl_latest,
     "tvl_detailed": tvl.tvl_detailed,
+    "select_series": metrics.select_series,
+    "reduce_series": metrics.reduce_series,
+    "label_values": metrics.label_values,
+    "harvest_candidates": harvests.harvest_candidates,
+    "annualized_return": yields.annualized_return,
+    "stream_transfers": streams.stream_transfers,
+    "stream_confirmed_transfers": streams.stream_confirmed_transfers,
+    "stream_registry": streams.stream_registry,
+    "stream_strategies": streams.stream_strategies,
 }
 
 

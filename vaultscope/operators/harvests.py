@@ -21,7 +21,15 @@ from vaultscope.operators.registry import NON_HARVEST_FUNCTIONS
 from vaultscope.operators.state import fields_at
 
 AMOUNT = "decimal(38,0)"
-ZERO_SHARES = F.lit(0).cast(AMOUNT)
+
+
+def _zero_shares() -> F.Column:
+    return F.lit(0).cast(AMOUNT)
+
+
+def _shares(has_mint: F.Column, total: str) -> F.Column:
+    """Summed fee shares, 0 when there are none or no fee mint."""
+    return F.when(has_mint, F.coalesce(F.col(total), _zero_shares())).otherwise(_zero_shares()).cast(AMOUNT)
 
 
 def harvest_candidates(harvests: DataFrame, transactions: DataFrame, vaults: DataFrame,
@@ -90,8 +98,8 @@ def match_fee_transfers(harvests: DataFrame, transfers: DataFrame, vaults: DataF
         F.lit("ok"))
     return out.select(
         "block", "log_index", "vault",
-        F.when(has_m, F.coalesce(F.col("_gov"), ZERO_SHARES)).otherwise(ZERO_SHARES).cast(AMOUNT).alias("governance_shares"),
-        F.when(has_m, F.coalesce(F.col("_str"), ZERO_SHARES)).otherwise(ZERO_SHARES).cast(AMOUNT).alias("strategist_shares"),
+        _shares(has_m, "_gov").alias("governance_shares"),
+        _shares(has_m, "_str").alias("strategist_shares"),
         status.alias("status"),
     )
 
@@ -121,11 +129,13 @@ def management_fees(harvests: DataFrame, vaults: DataFrame, state: DataFrame, bl
     v2 = vaults.filter((F.col("product") == "v2") & F.col("api_version").isNotNull()).select(
         "vault", "api_version", "decimals")
     h = harvests.select("block", "log_index", "vault", "strategy").join(v2, "vault")
-    h = h.join(blocks.select("block", "ts"), "block", "left").withColumn("_b", F.col("block") - 1)
-    vf = fields_at(state, h, "vault", VAULT_FEE_FIELDS, names=[f"v_{f}" for f in VAULT_FEE_FIELDS], )
-    both = fields_at(state, vf.withColumnRenamed("block", "_hb").withColumnRenamed("_b", "block"), "strategy",
-                     STRATEGY_FEE_FIELDS, names=[f"s_{f}" for f in STRATEGY_FEE_FIELDS])
-    both = both.withColumnRenamed("block", "_b").withColumnRenamed("_hb", "block")
+    # Probe at the block before the harvest; the harvest block itself rides along as ``_hb``.
+    h = h.join(blocks.select("block", "ts"), "block", "left").select(
+        F.col("block").alias("_hb"), (F.col("block") - 1).alias("block"), "log_index", "vault", "strategy",
+        "api_version", "decimals", "ts")
+    vf = fields_at(state, h, "vault", VAULT_FEE_FIELDS, names=[f"v_{f}" for f in VAULT_FEE_FIELDS])
+    both = fields_at(state, vf, "strategy", STRATEGY_FEE_FIELDS, names=[f"s_{f}" for f in STRATEGY_FEE_FIELDS])
+    both = both.drop("block").withColumnRenamed("_hb", "block")
     early, mid, v034, late = (_version_in("0.2.2", "0.3.0"), _version_in("0.3.1", "0.3.3"),
                               _version_in("0.3.4", "0.3.4"), _version_in("0.3.5", None))
     debt = F.when(early, F.col("v_totalAssets")).when(mid | v034, F.col("v_totalDebt")).when(late, F.col("s_totalDebt"))
