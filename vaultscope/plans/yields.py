@@ -55,3 +55,31 @@ def vault_yields(spark: SparkSession, root: str) -> DataFrame:
     days = B.day_end_blocks(L.blocks).select("block", "ts")
     lending = V.describe_lending(L.vaults, L.tokens, L.state, days)
     return Y.vault_yields(v1, v2, L.vaults, Y.lending_yields(lending, L.blocks))
+
+
+def vault_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """One JSON document per vault: token, value locked at the head block, latest yield and fees, strategies.
+
+    ``sources.sinks.write_documents`` writes the documents one folder per
+    product plus the combined set.
+    """
+    from pyspark.sql import functions as F
+
+    L = Ledger(spark, root)
+    rng = B.block_range(L.blocks)
+    head = L.blocks.filter(F.col("block") == F.lit(rng[1] if rng else -1)).select("block", "ts")
+    act = V.active_vaults(L.vaults, head).select("vault", "block")
+    vals = V.vault_values(L.vaults, L.tokens, L.state, act).select(
+        "vault", F.struct(F.col("amount").alias("total_assets"), "price", F.col("assets").alias("tvl")).alias("tvl"))
+    latest = vault_yields(spark, root).groupBy("vault").agg(
+        F.max_by(F.struct("block", "type", "gross_apr", "net_apy", "fees", "points", "error"), "block").alias("apy"))
+    life = R.strategy_lifecycle(L.strategy_events).filter(F.col("active"))
+    strategies = life.groupBy("vault").agg(
+        F.array_sort(F.collect_list(F.struct("first_block", "strategy"))).alias("strategies"))
+    tok = L.tokens.select(F.col("token"), F.struct("token", "symbol", "name", "decimals").alias("token_info"))
+    v = L.vaults.join(tok, "token", "left")
+    doc = v.join(vals, "vault", "left").join(latest, "vault", "left").join(strategies, "vault", "left")
+    body = F.struct(
+        F.col("vault").alias("address"), "name", "product", F.col("api_version").alias("version"),
+        F.col("token_info").alias("token"), "tvl", "apy", F.coalesce("strategies", F.array()).alias("strategies"))
+    return doc.select("vault", "product", F.to_json(body, {"ignoreNullFields": "false"}).alias("document"))
