@@ -71,3 +71,34 @@ def test_management_fee_example(spark, vaults):
     rows = H.management_fees(harvests, vaults, state, blocks).collect()
     assert len(rows) == 1
     assert rows[0]["management_fee"] == pytest.approx(16_000.0)
+
+
+def test_ledger_reconciles_governance_fee(spark, vaults):
+    cand = spark.createDataFrame([
+        (20, 1, TX1, 0, VAULT, STRAT, "0.3.4", "harvest"),
+        (21, 1, TX2, 0, VAULT, STRAT, "0.3.4", "harvest"),
+        (22, 1, TX3, 0, VAULT, STRAT, "0.3.4", "harvest"),
+    ], "block bigint, log_index int, tx_hash string, tx_index int, vault string, strategy string, "
+       "api_version string, function_name string")
+    dec = "decimal(38,0)"
+    harvests = spark.createDataFrame([(b, 1, Decimal(p), Decimal(0), Decimal(0), Decimal(0))
+                                      for b, p in ((20, 1000), (21, 1000), (22, 10000))],
+                                     f"block bigint, log_index int, profit {dec}, loss {dec}, debt_payment {dec}, "
+                                     f"debt_outstanding {dec}")
+    # Observed governance shares: exact, 20% too high, and just inside the 0.5% tolerance.
+    matched = spark.createDataFrame([
+        (20, 1, VAULT, Decimal(100), Decimal(0), "ok"),
+        (21, 1, VAULT, Decimal(120), Decimal(0), "ok"),
+        (22, 1, VAULT, Decimal(1005), Decimal(0), "ok"),
+    ], f"block bigint, log_index int, vault string, governance_shares {dec}, strategist_shares {dec}, status string")
+    mgmt = spark.createDataFrame([(b, 1, 0.0) for b in (20, 21, 22)], "block bigint, log_index int, management_fee double")
+    state = spark.createDataFrame([
+        (VAULT, "pricePerShare", "", 1, Decimal(1)),
+        (VAULT, "pricePerShare", "", 22, Decimal(10)),  # written in the harvest block itself: not read
+        (VAULT, "performanceFee", "", 1, Decimal(1000)),
+    ], "contract string, field string, arg string, block bigint, value decimal(38,0)")
+    out = {r["block"]: r for r in H.harvest_ledger(cand, matched, mgmt, harvests, vaults, state).collect()}
+    assert out[20]["status"] == "ok" and out[20]["ratio"] == pytest.approx(1.0)
+    assert out[20]["depositor_gain"] == pytest.approx(900.0)
+    assert out[21]["status"] == "rejected" and out[21]["reason"] == "governance fee does not reconcile"
+    assert out[22]["status"] == "ok" and out[22]["ratio"] == pytest.approx(1000 / 1005)

@@ -149,40 +149,61 @@ def management_fees(harvests: DataFrame, vaults: DataFrame, state: DataFrame, bl
     return out.select("block", "log_index", "vault", "strategy", scaled(fee, "decimals").alias("management_fee"))
 
 
+# Relative gap allowed between the computed and the observed governance fee, bounds included.
+RECONCILE_TOLERANCE = 0.005
+
+
 def harvest_ledger(candidates: DataFrame, matched: DataFrame, mgmt: DataFrame, harvests: DataFrame,
-                   vaults: DataFrame, state: DataFrame) -> DataFrame:
+                   vaults: DataFrame, state: DataFrame, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
     """Reconciled split of each harvest's profit between governance, strategist and depositors.
 
-    Fee shares are valued in the vault's asset at the share price as of the
-    harvest block.  ``status`` is ``ok``, ``rejected`` (no or ambiguous fee
-    mint, or fees above the profit) or ``quarantined`` (a failed or missing
-    state read), with the reason beside it; no row is dropped.
+    The governance fee is computed as the management fee plus the gain times
+    the vault's performance rate (read at the block before the harvest); from
+    API version 0.3.5 the fees are capped at the gain, at governance's expense.
+    It is reconciled with the fee shares observed in the transaction, valued at
+    the share price of the block before: ``ratio = computed / observed`` passes
+    within ``tolerance`` (both zero gives 1, only observed zero fails).
+    ``status`` is ``ok``, ``rejected`` (no or ambiguous fee mint, a fee that
+    does not reconcile) or ``quarantined`` (a missing transaction or a failed
+    share-price read), with the reason beside it; no row is dropped.
     """
     h = harvests.select("block", "log_index", "profit", "loss", "debt_payment", "debt_outstanding")
     c = candidates.join(h, ["block", "log_index"], "left").join(
         matched.drop("vault"), ["block", "log_index"], "left").join(
         mgmt.select("block", "log_index", "management_fee"), ["block", "log_index"], "left")
     c = c.join(vaults.select("vault", "decimals"), "vault", "left")
-    c = fields_at(state, c, "vault", ["pricePerShare"], names=["_pps"])
+    c = fields_at(state, c.withColumnRenamed("block", "_hb").withColumn("block", F.col("_hb") - 1), "vault",
+                  ["pricePerShare", "performanceFee"], names=["_pps", "_perf"])
+    c = c.drop("block").withColumnRenamed("_hb", "block")
     pps = scaled("_pps", "decimals")
-    gov = scaled("governance_shares", "decimals") * pps
-    strat = scaled("strategist_shares", "decimals") * pps
+    gain = scaled("profit", "decimals")
     c = c.select(
-        "block", "log_index", "tx_hash", "vault", "strategy", "api_version",
-        scaled("profit", "decimals").alias("profit"), scaled("loss", "decimals").alias("loss"),
-        gov.alias("governance_fee"), strat.alias("strategist_fee"), "management_fee",
-        (gov - F.coalesce(F.col("management_fee"), F.lit(0.0))).alias("performance_fee"),
-        (scaled("profit", "decimals") - gov - strat).alias("depositor_gain"),
+        "block", "log_index", "tx_hash", "vault", "strategy", "api_version", gain.alias("profit"),
+        scaled("loss", "decimals").alias("loss"), "management_fee",
+        (scaled("governance_shares", "decimals") * pps).alias("observed_governance"),
+        (scaled("strategist_shares", "decimals") * pps).alias("strategist_fee"),
+        (F.coalesce(F.col("management_fee"), F.lit(0.0))
+         + gain * F.coalesce(F.col("_perf").cast("double"), F.lit(0.0)) / F.lit(10_000.0)).alias("_gov"),
         F.coalesce(F.col("status"), F.lit("none")).alias("_match"), F.col("_pps").isNull().alias("_nopps"),
         F.col("tx_index").isNull().alias("_notx"),
     )
+    capped = F.coalesce(_version_in("0.3.5", None), F.lit(False))
+    over = F.col("_gov") + F.coalesce(F.col("strategist_fee"), F.lit(0.0)) - F.col("profit")
+    gov = F.when(capped & (over > 0), F.col("_gov") - over).otherwise(F.col("_gov"))
+    c = c.withColumn("governance_fee", gov)
+    obs = F.col("observed_governance")
+    ratio = (F.when((F.col("governance_fee") == 0) & (obs == 0), F.lit(1.0))
+             .when(obs == 0, F.lit(None).cast("double")).otherwise(F.col("governance_fee") / obs))
+    c = c.withColumn("ratio", ratio)
+    reconciled = F.coalesce(F.abs(F.col("ratio") - F.lit(1.0)) <= F.lit(tolerance), F.lit(False))
     reason = (F.when(F.col("_notx"), F.lit("transaction not found"))
               .when(F.col("_nopps"), F.lit("share price read failed"))
               .when(F.col("_match") == "none", F.lit("no fee mint"))
               .when(F.col("_match") == "multiple", F.lit("several fee transfers"))
-              .when(F.col("depositor_gain") < -1e-9, F.lit("fees exceed profit")))
+              .when(~reconciled, F.lit("governance fee does not reconcile")))
     status = (F.when(F.col("_notx") | F.col("_nopps"), F.lit("quarantined"))
               .when(reason.isNotNull(), F.lit("rejected")).otherwise(F.lit("ok")))
+    depositors = F.col("profit") - F.col("governance_fee") - F.coalesce(F.col("strategist_fee"), F.lit(0.0))
     return c.select("block", "log_index", "tx_hash", "vault", "strategy", "api_version", "profit", "loss",
-                    "governance_fee", "strategist_fee", "management_fee", "performance_fee", "depositor_gain",
-                    status.alias("status"), reason.alias("reason"))
+                    "management_fee", "governance_fee", "observed_governance", "ratio", "strategist_fee",
+                    depositors.alias("depositor_gain"), status.alias("status"), reason.alias("reason"))
