@@ -40,3 +40,25 @@ def test_linear_return_example(spark):
     row = spark.range(1).select(
         Y.linear_return(Y.F.lit(1.01), Y.F.lit(1.0), Y.F.lit(200_000), Y.F.lit(0)).alias("r")).first()
     assert row["r"] == pytest.approx(0.119004, abs=1e-6)
+
+
+STAKING = "0x" + "8" * 40
+
+
+def test_reward_apr_ends_with_the_programme(spark, tokens):
+    import datetime as dt
+
+    t1, t2 = dt.datetime(2021, 3, 1), dt.datetime(2021, 3, 10)
+    finish = int(dt.datetime(2021, 3, 5, tzinfo=dt.timezone.utc).timestamp())
+    state = spark.createDataFrame([
+        (STAKING, "rewardRate", "", 1, Decimal(E18 // 100)),
+        (STAKING, "periodFinish", "", 1, Decimal(finish)),
+        (STAKING, "totalSupply", "", 1, Decimal(31_536_000 * E18 // 100)),
+        (LP, "get_virtual_price", "", 1, Decimal(2 * E18)),
+    ], "contract string, field string, arg string, block bigint, value decimal(38,0)")
+    blocks = spark.createDataFrame([(1, t1), (2, t2)], "block bigint, ts timestamp")
+    progs = spark.createDataFrame([(STAKING, LP, REWARD)], "staking string, pool string, reward_token string")
+    got = {r["block"]: r["apr"] for r in Y.reward_apr(state, tokens, blocks, progs).collect()}
+    # 31,536,000 × 0.01 × 1 / (2 × 315,360 × 1) = 0.5
+    assert got[1] == pytest.approx(0.5)
+    assert got[2] == 0.0

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultscope.functions.numeric import SECONDS_PER_BLOCK, apr_from_apy, version_at_least
-from vaultscope.operators.asof import asof_join, running_sum
+from vaultscope.operators.asof import asof_join, asof_tagged, running_sum
 from vaultscope.operators.blocks import block_after, day_end_blocks, spine_after
 from vaultscope.operators.registry import strategy_actions
 from vaultscope.operators.state import fields_at, state_at
@@ -354,3 +354,48 @@ def gauge_emissions(state: DataFrame, tokens: DataFrame, blocks: DataFrame, lp_o
     rate = F.when(zero, F.lit(0.0)).otherwise(
         inf * wt * F.lit(float(SECONDS_PER_YEAR)) / ws * F.lit(0.4) / F.col("_lp_px"))
     return j.select("gauge", "block", rate.alias("rate"), (rate * F.col("_rw_px")).alias("apy"))
+
+
+def reward_apr(state: DataFrame, tokens: DataFrame, blocks: DataFrame, programmes: DataFrame,
+               base_token: str | None = None) -> DataFrame:
+    """Extra yearly yield of staking reward programmes per pool, reward token and block.
+
+    ``programmes`` lists ``staking, pool, reward_token``.  A programme's
+    ``rewardRate`` and ``periodFinish`` are read without argument when the
+    staking contract has them, else per reward token (argument the token).
+    ``apr = seconds per year × rate × price(reward) / (virtual price × staked ×
+    price(base))`` with rate, virtual price and staked amount / 1e18; 0 once the
+    programme's finish time is before the block time.  Without ``base_token``
+    the base price is 1.
+    """
+    from vaultscope.functions.numeric import SECONDS_PER_YEAR
+    from vaultscope.operators.pricing import prices_at
+
+    p = programmes.select(F.lower(F.trim("staking")).alias("staking"), F.lower(F.trim("pool")).alias("pool"),
+                          F.lower(F.trim("reward_token")).alias("reward_token"))
+    probes = spine_after(p.withColumn("_from", F.lit(0).cast("long")), blocks.select("block", "ts"), "_from")
+    own = fields_at(state, probes, "staking", ["rewardRate", "periodFinish", "totalSupply"],
+                    names=["_rate0", "_end0", "_staked"])
+    per = state.filter(F.col("field").isin("rewardRate", "periodFinish") & (F.col("arg") != "")).select(
+        F.col("contract").alias("staking"), F.col("arg").alias("reward_token"), F.col("block").alias("_sb"), "field",
+        "value")
+    both = asof_tagged(own, per, ["staking", "reward_token"], "field", "value", ["rewardRate", "periodFinish"],
+                       names=["_rate1", "_end1"], fact_on="_sb")
+    vp = fields_at(state, both, "pool", ["get_virtual_price"], names=["_vp"])
+    rw = prices_at(tokens, state, vp.select(F.col("reward_token").alias("token"), "block")).select(
+        F.col("token").alias("reward_token"), "block", F.col("price").alias("_rw_px"))
+    j = vp.join(rw, ["reward_token", "block"], "left")
+    if base_token:
+        base = prices_at(tokens, state, j.select(F.lit(base_token.strip().lower()).alias("token"), "block")).select(
+            "block", F.col("price").alias("_base"))
+        j = j.join(base, "block", "left")
+    else:
+        j = j.withColumn("_base", F.lit(1.0))
+    single = F.col("_rate0").isNotNull()
+    rate = F.when(single, F.col("_rate0")).otherwise(F.col("_rate1")).cast("double") / F.lit(1e18)
+    end = F.when(F.col("_end0").isNotNull(), F.col("_end0")).otherwise(F.col("_end1")).cast("double")
+    vp_, staked = F.col("_vp").cast("double") / F.lit(1e18), F.col("_staked").cast("double") / F.lit(1e18)
+    apr = F.try_divide(F.lit(float(SECONDS_PER_YEAR)) * rate * F.col("_rw_px"), vp_ * staked * F.col("_base"))
+    ended = end < F.unix_micros("ts").cast("double") / F.lit(1e6)
+    return j.select("pool", "staking", "reward_token", "block",
+                    F.when(F.coalesce(ended, F.lit(False)), F.lit(0.0)).otherwise(apr).alias("apr"))
