@@ -30,3 +30,36 @@ def vesting_positions(state: DataFrame, blocks: DataFrame, escrows: DataFrame |
     probes = ends.filter(F.col("block").isNotNull())
     return fields_at(state, probes, "escrow", VESTING_FIELDS, names=VESTING_NAMES).select(
         "escrow", "month_end", "block", *VESTING_NAMES)
+
+
+def holding_positions(state: DataFrame) -> DataFrame:
+    """Every ``balanceOf(holder)`` series: the holder's position in that contract.
+
+    A contract that also reports ``working_supply`` is a gauge (a stake); one
+    that is itself a holder's lock target is reported as an escrow otherwise.
+    """
+    bal = state.filter(F.col("field") == "balanceOf").groupBy("contract", "arg").agg(
+        F.min("block").alias("first_block"))
+    gauges = state.filter(F.col("field") == "working_supply").select("contract").distinct().withColumn("_g", F.lit(True))
+    bal = bal.join(gauges, "contract", "left")
+    return bal.select(F.col("arg").alias("holder"), F.col("contract").alias("platform"),
+                      F.when(F.col("_g"), F.lit("staking")).otherwise(F.lit("escrow")).alias("kind"),
+                      "contract", F.lit("balanceOf").alias("field"), "arg", "first_block")
+
+
+def treasury_positions(state: DataFrame, blocks: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+    """Day-end raw amounts of treasury positions: one row per position and complete day from its first read.
+
+    ``positions`` lists ``holder, platform, kind, contract, field, arg,
+    first_block``; by default every ``balanceOf`` series (escrow locks and
+    gauge stakes).  Each amount is the as-of read at the day's last block.
+    """
+    from vaultscope.operators.blocks import day_end_blocks, spine_after
+    from vaultscope.operators.state import state_at
+
+    if positions is None:
+        positions = holding_positions(state)
+    days = day_end_blocks(blocks).select("date", "block")
+    probes = spine_after(positions, days, "first_block")
+    vals = state_at(state, probes.select("holder", "platform", "kind", "contract", "field", "arg", "date", "block"))
+    return vals.select("date", "block", "holder", "platform", "kind", F.col("value").alias("amount"))
