@@ -25,3 +25,32 @@ def test_month_end_reads(spark):
         (dt.date(2021, 1, 31), 2): (100, 0, 0),
         (dt.date(2021, 2, 28), 4): (80, 15, 5),
     }
+
+
+GAUGE = "0x" + "8" * 40
+LOCKER = "0x" + "9" * 40
+HOLDER = "0x" + "a" * 40
+
+
+def test_day_end_holdings(spark):
+    from vaultscope.operators.treasury import treasury_positions
+
+    # Made-up ledger: a gauge stake and an escrow lock of one holder over three days, the last one incomplete.
+    blocks = spark.createDataFrame([
+        (10, dt.datetime(2021, 5, 1, 8)), (11, dt.datetime(2021, 5, 1, 22)), (12, dt.datetime(2021, 5, 2, 9)),
+        (13, dt.datetime(2021, 5, 2, 23)), (14, dt.datetime(2021, 5, 3, 1)),
+    ], "block bigint, ts timestamp")
+    state = spark.createDataFrame([
+        (GAUGE, "working_supply", "", 10, Decimal(500)),
+        (GAUGE, "balanceOf", HOLDER, 10, Decimal(40)), (GAUGE, "balanceOf", HOLDER, 10, Decimal(40)),
+        (GAUGE, "balanceOf", HOLDER, 12, None),
+        (LOCKER, "balanceOf", HOLDER, 12, Decimal(7)), (LOCKER, "balanceOf", HOLDER, 14, Decimal(9)),
+    ], "contract string, field string, arg string, block bigint, value decimal(38,0)")
+    got = {(r["date"], r["block"], r["platform"], r["kind"]): r["amount"]
+           for r in treasury_positions(state, blocks).collect()}
+    assert got == {
+        (dt.date(2021, 5, 1), 11, GAUGE, "staking"): 40,
+        (dt.date(2021, 5, 2), 13, GAUGE, "staking"): None,
+        (dt.date(2021, 5, 2), 13, LOCKER, "escrow"): 7,
+    }
+    assert {r["holder"] for r in treasury_positions(state, blocks).collect()} == {HOLDER}
