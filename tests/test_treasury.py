@@ -54,3 +54,31 @@ def test_day_end_holdings(spark):
         (dt.date(2021, 5, 2), 13, LOCKER, "escrow"): 7,
     }
     assert {r["holder"] for r in treasury_positions(state, blocks).collect()} == {HOLDER}
+
+
+def test_wallet_balances_of_treasuries(spark):
+    from vaultscope.operators.treasury import treasury_positions
+
+    # Made-up transfers: the treasury receives shares twice, sends some away, and gets a same-day repeat credit.
+    token, other = "0x" + "b" * 40, "0x" + "c" * 40
+    blocks = spark.createDataFrame([
+        (20, dt.datetime(2021, 6, 1, 3)), (21, dt.datetime(2021, 6, 1, 20)), (22, dt.datetime(2021, 6, 2, 5)),
+        (23, dt.datetime(2021, 6, 3, 23)), (24, dt.datetime(2021, 6, 4, 2)),
+    ], "block bigint, ts timestamp")
+    state = spark.createDataFrame([], "contract string, field string, arg string, block bigint, value decimal(38,0)")
+    transfers = spark.createDataFrame([
+        (20, 1, token, other, HOLDER, Decimal(10)), (21, 1, token, other, HOLDER, Decimal(5)),
+        (22, 1, token, HOLDER, other, Decimal(3)), (24, 1, token, other, HOLDER, Decimal(100)),
+        (21, 2, other, HOLDER, other, Decimal(1)),
+    ], "block bigint, log_index int, token string, sender string, receiver string, value decimal(38,0)")
+    treasuries = spark.createDataFrame([(HOLDER,), (HOLDER,), (None,)], "holder string")
+    got = {(r["date"], r["block"], r["platform"], r["kind"]): r["amount"]
+           for r in treasury_positions(state, blocks, transfers=transfers, treasuries=treasuries).collect()}
+    assert got == {
+        (dt.date(2021, 6, 1), 21, token, "wallet"): 15,
+        (dt.date(2021, 6, 2), 22, token, "wallet"): 12,
+        (dt.date(2021, 6, 3), 23, token, "wallet"): 12,
+        (dt.date(2021, 6, 1), 21, other, "wallet"): -1,
+        (dt.date(2021, 6, 2), 22, other, "wallet"): -1,
+        (dt.date(2021, 6, 3), 23, other, "wallet"): -1,
+    }

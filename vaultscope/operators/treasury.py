@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vaultscope.operators.blocks import month_end_blocks
@@ -47,12 +48,55 @@ def holding_positions(state: DataFrame) -> DataFrame:
                       "contract", F.lit("balanceOf").alias("field"), "arg", "first_block")
 
 
-def treasury_positions(state: DataFrame, blocks: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+def wallet_positions(transfers: DataFrame, treasuries: DataFrame, days: DataFrame) -> DataFrame:
+    """Day-end token balances held directly by each treasury address (``holder``).
+
+    Only the legs that touch a treasury are kept (a semi-join on the small
+    address list), summed per token and day, then carried forward with a
+    running sum over each (holder, token)'s complete days from its first
+    transfer.  ``days`` holds ``date, block`` of complete days.
+    """
+    from vaultscope.operators.blocks import spine_after
+
+    holders = treasuries.select(F.col("holder")).filter(F.col("holder").isNotNull()).distinct()
+    legs = transfers.select(
+        "token", "block",
+        F.explode(F.array(
+            F.struct(F.col("sender").alias("holder"), (-F.col("value")).alias("delta")),
+            F.struct(F.col("receiver").alias("holder"), F.col("value").alias("delta")),
+        )).alias("leg"),
+    ).select("token", "block", "leg.holder", "leg.delta").join(holders, "holder", "left_semi")
+    per_block = legs.groupBy("holder", "token", "block").agg(F.sum("delta").alias("delta"))
+    # Each block's delta lands on the first complete day whose last block is at or after it.
+    dated = asof_day(per_block, days)
+    daily = dated.groupBy("holder", "token", "date").agg(F.sum("delta").alias("delta"))
+    first = per_block.groupBy("holder", "token").agg(F.min("block").alias("first_block"))
+    spine = spine_after(first, days, "first_block").select("holder", "token", "date", "block")
+    w = Window.partitionBy("holder", "token").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    bal = spine.join(daily, ["holder", "token", "date"], "left").withColumn(
+        "amount", F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("decimal(38,0)"))
+    return bal.select("date", "block", "holder", F.col("token").alias("platform"), F.lit("wallet").alias("kind"),
+                      "amount")
+
+
+def asof_day(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Tag each row's ``block`` with the first day in ``days`` whose last block is at or after it."""
+    from vaultscope.operators.asof import asof_join
+
+    ends = days.select(F.col("date"), F.col("block").alias("_end"))
+    return asof_join(rows, ends, [], ["date"], probe_on="block", fact_on="_end", direction="forward")
+
+
+def treasury_positions(state: DataFrame, blocks: DataFrame, positions: DataFrame | None = None,
+                       transfers: DataFrame | None = None, treasuries: DataFrame | None = None) -> DataFrame:
     """Day-end raw amounts of treasury positions: one row per position and complete day from its first read.
 
     ``positions`` lists ``holder, platform, kind, contract, field, arg,
     first_block``; by default every ``balanceOf`` series (escrow locks and
     gauge stakes).  Each amount is the as-of read at the day's last block.
+    With ``transfers`` and ``treasuries`` (a ``holder`` column), the tokens
+    each treasury holds directly are added as ``wallet`` rows whose platform
+    is the token.
     """
     from vaultscope.operators.blocks import day_end_blocks, spine_after
     from vaultscope.operators.state import state_at
@@ -62,4 +106,7 @@ def treasury_positions(state: DataFrame, blocks: DataFrame, positions: DataFrame
     days = day_end_blocks(blocks).select("date", "block")
     probes = spine_after(positions, days, "first_block")
     vals = state_at(state, probes.select("holder", "platform", "kind", "contract", "field", "arg", "date", "block"))
-    return vals.select("date", "block", "holder", "platform", "kind", F.col("value").alias("amount"))
+    out = vals.select("date", "block", "holder", "platform", "kind", F.col("value").alias("amount"))
+    if transfers is not None and treasuries is not None:
+        out = out.unionByName(wallet_positions(transfers, treasuries, days))
+    return out
