@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vaultscope.functions.numeric import ONE_E18, scaled
 from vaultscope.operators.blocks import block_range, spine_after
 from vaultscope.operators.state import state_at
+from vaultscope.session import cut_lineage
 
 MAX_DEPTH = 4
 WRAPPER_KINDS = ["vault", "curve_lp", "lending"]
@@ -110,7 +111,8 @@ def router_quote_price(value: Column) -> Column:
 
 def node_factors(tokens: DataFrame, state: DataFrame, node_probes: DataFrame) -> DataFrame:
     """Factor of each (node, block): a leaf's direct price or a wrapper's weight on its underlying."""
-    reads = _node_reads(tokens, state)
+    # Token-list sized; written once so the state scan behind it is not repeated in every branch.
+    reads = cut_lineage(_node_reads(tokens, state))
     probes = node_probes.join(reads, "node")
     vals = state_at(state, probes)
     und = tokens.select(F.col("token").alias("underlying"), F.col("decimals").alias("u_decimals"))
@@ -137,7 +139,7 @@ def node_factors(tokens: DataFrame, state: DataFrame, node_probes: DataFrame) ->
 
 def prices_at(tokens: DataFrame, state: DataFrame, probes: DataFrame) -> DataFrame:
     """USD price of each probe ``(token, block)``; null when a read, leg or path is missing."""
-    paths = token_paths(tokens)
+    paths = cut_lineage(token_paths(tokens))
     probes = probes.select("token", "block").distinct()
     legs = probes.join(paths, "token")
     node_probes = legs.select("node", "block").distinct()
