@@ -75,13 +75,16 @@ def token_paths(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _series_presence(state: DataFrame) -> DataFrame:
+def _series_presence(state: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Distinct ``contract, field, arg`` series, optionally of some fields only (the filter reaches the scan)."""
+    if fields is not None:
+        state = state.filter(F.col("field").isin(fields))
     return state.select("contract", "field", "arg").distinct()
 
 
 def _node_reads(tokens: DataFrame, state: DataFrame) -> DataFrame:
     """The state series each token's own factor needs: ``node, contract, field, arg``."""
-    series = _series_presence(state)
+    series = _series_presence(state, ["pricePerShare", "getAmountsOut"])
     t = tokens.select(F.col("token").alias("node"), "kind", "feed")
     has_pps = series.filter(F.col("field") == "pricePerShare").select(F.col("contract").alias("node")).distinct()
     vaults = t.filter(F.col("kind") == "vault").join(
@@ -104,6 +107,11 @@ def _node_reads(tokens: DataFrame, state: DataFrame) -> DataFrame:
     return vaults.unionByName(own).unionByName(feeds).unionByName(plain)
 
 
+# Every state field a price factor reads (see _node_reads); filtering on them lets the scan skip the rest.
+FACTOR_FIELDS = ["pricePerShare", "getPricePerFullShare", "get_virtual_price", "exchangeRateStored", "latestAnswer",
+                 "getAmountsOut"]
+
+
 def router_quote_price(value: Column) -> Column:
     """USD per whole token from a two-hop router quote in 6-decimal stable units; 0 or null gives null."""
     return F.when(value != 0, scaled(value, ROUTER_OUT_DECIMALS) / F.lit(ROUTER_FEE_FACTOR))
@@ -114,7 +122,7 @@ def node_factors(tokens: DataFrame, state: DataFrame, node_probes: DataFrame) ->
     # Token-list sized; written once so the state scan behind it is not repeated in every branch.
     reads = cut_lineage(_node_reads(tokens, state))
     probes = node_probes.join(reads, "node")
-    vals = state_at(state, probes)
+    vals = state_at(state.filter(F.col("field").isin(FACTOR_FIELDS)), probes)
     und = tokens.select(F.col("token").alias("underlying"), F.col("decimals").alias("u_decimals"))
     info = tokens.select(F.col("token").alias("node"), "kind", "decimals", "underlying").join(und, "underlying", "left")
     per = vals.groupBy("node", "block").agg(

@@ -47,11 +47,21 @@ def linear_return(p1: Column, p0: Column, b1: Column, b0: Column) -> Column:
     return F.when(b1 != b0, per_block * F.lit(BLOCKS_PER_DAY * 365))
 
 
+# The two share-price reads: v2 vaults report pricePerShare, older vaults getPricePerFullShare.
+SHARE_PRICE_FIELDS = ["pricePerShare", "getPricePerFullShare"]
+
+
+def share_price_reads(state: DataFrame) -> DataFrame:
+    """State rows of share-price series only; the field filter reaches the parquet scan."""
+    return state.filter(F.col("field").isin(SHARE_PRICE_FIELDS))
+
+
 def share_price_series(vaults: DataFrame, state: DataFrame) -> DataFrame:
     """Vaults with a share-price series: ``vault, product, field`` (v2 ``pricePerShare``, else the full-share price)."""
     fld = F.when(F.col("product") == "v2", F.lit("pricePerShare")).otherwise(F.lit("getPricePerFullShare"))
     v = vaults.select("vault", "product", fld.alias("field"))
-    have = state.filter(F.col("arg") == "").select(F.col("contract").alias("vault"), "field").distinct()
+    have = share_price_reads(state).filter(F.col("arg") == "").select(
+        F.col("contract").alias("vault"), "field").distinct()
     return v.join(have, ["vault", "field"], "left_semi")
 
 
@@ -62,7 +72,7 @@ def annualized_return(vaults: DataFrame, state: DataFrame, b0: int, b1: int) ->
     sp = share_price_series(vaults, state)
     probes = sp.select("vault", F.col("vault").alias("contract"), "field", F.lit("").alias("arg"),
                        F.explode(F.array(F.lit(b0), F.lit(b1))).alias("block"))
-    vals = state_at(state, probes)
+    vals = state_at(share_price_reads(state), probes)
     w = vals.groupBy("vault").agg(F.max(F.when(F.col("block") == b0, F.col("value"))).alias("p0"),
                                   F.max(F.when(F.col("block") == b1, F.col("value"))).alias("p1"))
     apr = linear_return(F.col("p1"), F.col("p0"), F.lit(b1), F.lit(b0))
@@ -159,7 +169,7 @@ def _prices_at_samples(samples: DataFrame, state: DataFrame, columns: list[str])
                        F.col("s.at").alias("block")).filter(F.col("block").isNotNull())
     probes = long.select("vault", "_day", "name", F.col("vault").alias("contract"), "field", F.lit("").alias("arg"),
                          "block")
-    vals = state_at(state, probes)
+    vals = state_at(share_price_reads(state), probes)
     return vals.groupBy("vault", F.col("_day").alias("block")).agg(
         *[F.max(F.when(F.col("name") == c, F.col("value"))).alias(f"p_{c}") for c in columns])
 
