@@ -43,8 +43,8 @@ def ranked(df: DataFrame, order: list[str], rank: str = "rank") -> DataFrame:
 
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int
-) -> list[tuple[str, int]]:
-    """At most about ``per_class`` training texts of each class, for fitting on the driver.
+) -> tuple[list[tuple[str, int]], dict[int, int]]:
+    """At most about ``per_class`` training texts of each class, for fitting on the driver, and the classes' full sizes.
 
     Only rows outside the held-out third are used.  Rows are chosen by a hash of their
     id, so the sample is the same at every run, and their number does not grow with the
@@ -63,4 +63,4 @@ def labelled_texts(
     rows = (
         docs.select("doc_id", "text").where(F.length("text") <= max_chars).join(chosen, "doc_id").select("doc_id", "text", "label")
     ).collect()
-    return [(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"], r["label"]))]
+    return [(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"], r["label"]))], sizes

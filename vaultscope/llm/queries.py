@@ -5,10 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultscope.llm import line_chunks, packing, sharding, simhash
+from vaultscope.llm import (
+    decontamination,
+    html_text,
+    licenses,
+    line_chunks,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 from vaultscope.llm.common import read
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each benchmark item that a document holds, with its score and how much of question and answer is there."""
+    return decontamination.find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
     return simhash.near_duplicates(read(spark, root, "documents"))
@@ -19,6 +35,31 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(read(spark, root, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, by a network trained on the labelled ones."""
+    return toxicity.score_toxicity(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and texts in every document."""
+    return licenses.scan_licenses(read(spark, root, "documents")).drop("spans")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every web page's main text."""
+    return html_text.extract_pages(read(spark, root, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest rows of every hundredth embedding."""
+    return neighbours.nearest_neighbours(read(spark, root, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality, by dictionaries made of the labelled ones."""
+    return quality.score_quality(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
 def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """All documents, without multi-line passages that an earlier document holds too."""
     return line_chunks.drop_repeated_chunks(read(spark, root, "documents"))
