@@ -16,7 +16,7 @@ def tokenizer():
 
 def test_ids_of_words_are_the_ids_of_the_text(tokenizer):
     words = packing.WordIds(tokenizer, most=50)
-    odd = ["", None, "  a\n\nB\tc ", "it's O'Neil's 1234 ½", "é ́x A b c \x1cd", "日本語 🙂🙂!?", "ΣΑΣ İ"]
+    odd = ["", None, "  a\n\nB\tc ", "it's O'Neil's 1234 ½", "é ́x A b c \x1cd", "日本語 🙂🙂!?", "ÀÉß ŉx ÇA, ªº. İx ǅ", "ΣΑΣ İ"]
     for text in [*odd, prose(3, 3000), "x" * 5000]:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         assert np.frombuffer(packing.encode(text, words, 1), "<u4").tolist() == ids

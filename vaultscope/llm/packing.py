@@ -12,28 +12,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from vaultscope.llm.common import ranked
 from vaultscope.session import cut_lineage
 
+BYTES = ByteLevel(add_prefix_space=False, use_regex=False)  # spells bytes as the vocabulary does
+LATIN_END = "\u0250"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian unsigned 32-bit bytes, remembered for the words met of late."""
+    """Token ids, as little-endian unsigned 32-bit bytes, of words in UTF-8; it remembers the words met of late."""
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 400_000):
+    def __init__(self, tokenizer: Tokenizer, most: int = 1_000_000):
         super().__init__()
-        self.tokenizer, self.most = tokenizer, most
+        self.tokenizer, self.model, self.most = tokenizer, tokenizer.model, most
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
+        if word[-2:-1].isalpha() and word[-1] in b",.":  # the tokenizer parts a letter from the mark behind it
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = np.array(self._ids(word.decode()), "<u4").tobytes()
         if len(self) >= self.most:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) < 100:
             self[word] = ids
         return ids
 
+    def _ids(self, word: str) -> list[int]:
+        lower = word.lower()
+        if lower.isalpha() and max(lower) < LATIN_END:  # one run of letters goes to the vocabulary as it is
+            return [token.id for token in self.model.tokenize(BYTES.pre_tokenize_str(lower)[0][0])]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
 
 @cache
 def _words(path: str) -> WordIds:
@@ -43,10 +55,10 @@ def _words(path: str) -> WordIds:
 def encode(text: str | None, words: WordIds, end_id: int) -> bytes:
     """A text's token ids with ``end_id`` behind them.
 
-    The tokenizer drops white space and never joins what it separates, so a text's ids
-    are those of its words one after the other.
+    The tokenizer ignores case, drops white space and never joins what it separates, so a
+    text's ids are those of its words one after the other.
     """
-    known = map(words.__getitem__, (text or "").replace("\n", " ").split(" "))
+    known = map(words.__getitem__, (text or "").encode().lower().replace(b"\n", b" ").split(b" "))
     return b"".join(known) + end_id.to_bytes(4, "little")
 
 
