@@ -12,7 +12,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["blocks", "chain_txs", "token_transfers", "state_reads", "harvest_reports", "strategy_events",
-          "vault_metrics", "vaults", "tokens", "wrappers", "registry_events"]
+          "vault_metrics", "vaults", "tokens", "wrappers", "registry_events", "position_reads", "contract_roles", "exit_transfers",
+          "refund_campaigns"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -25,7 +25,7 @@ def vaults(spark):
     return spark.createDataFrame([(VAULT, "v2", "yvX", OTHER, OTHER, 0, "0.3.4", 1, REWARDS)], VAULTS)
 
 
-def test_fee_shares_follow_the_last_mint(spark, vaults):
+def test_fee_shares_lie_beside_a_mint(spark, vaults):
     harvests = spark.createDataFrame([
         (10, 9, TX1, VAULT, STRAT),   # first harvest in TX1
         (10, 20, TX1, VAULT, STRAT),  # second harvest in the same transaction
@@ -34,7 +34,7 @@ def test_fee_shares_follow_the_last_mint(spark, vaults):
     ], HARVEST)
     d = Decimal
     transfers = spark.createDataFrame([
-        (10, 1, TX1, VAULT, VAULT, REWARDS, d(99)),   # before the mint: not a fee leg
+        (10, 1, TX1, VAULT, VAULT, REWARDS, d(99)),   # fee legs count before the mint too
         (10, 2, TX1, VAULT, ZERO, VAULT, d(100)),
         (10, 3, TX1, VAULT, VAULT, REWARDS, d(60)),
         (10, 4, TX1, VAULT, VAULT, STRAT, d(40)),
@@ -49,7 +49,7 @@ def test_fee_shares_follow_the_last_mint(spark, vaults):
     got = {(r["block"], r["log_index"]): (int(r["governance_shares"]), int(r["strategist_shares"]), r["status"])
            for r in H.match_fee_transfers(harvests, transfers, vaults).collect()}
     assert got == {
-        (10, 9): (60, 40, "ok"),
+        (10, 9): (159, 40, "multiple"),
         (10, 20): (30, 0, "ok"),
         (11, 5): (0, 0, "none"),
         (12, 9): (10, 0, "multiple"),
@@ -78,11 +78,12 @@ def test_ledger_reconciles_governance_fee(spark, vaults):
         (20, 1, TX1, 0, VAULT, STRAT, "0.3.4", "harvest"),
         (21, 1, TX2, 0, VAULT, STRAT, "0.3.4", "harvest"),
         (22, 1, TX3, 0, VAULT, STRAT, "0.3.4", "harvest"),
+        (23, 1, TX3, 0, VAULT, STRAT, "0.3.4", "harvest"),
     ], "block bigint, log_index int, tx_hash string, tx_index int, vault string, strategy string, "
        "api_version string, function_name string")
     dec = "decimal(38,0)"
     harvests = spark.createDataFrame([(b, 1, Decimal(p), Decimal(0), Decimal(0), Decimal(0))
-                                      for b, p in ((20, 1000), (21, 1000), (22, 10000))],
+                                      for b, p in ((20, 1000), (21, 1000), (22, 10000), (23, 1000))],
                                      f"block bigint, log_index int, profit {dec}, loss {dec}, debt_payment {dec}, "
                                      f"debt_outstanding {dec}")
     # Observed governance shares: exact, 20% too high, and just inside the 0.5% tolerance.
@@ -90,15 +91,18 @@ def test_ledger_reconciles_governance_fee(spark, vaults):
         (20, 1, VAULT, Decimal(100), Decimal(0), "ok"),
         (21, 1, VAULT, Decimal(120), Decimal(0), "ok"),
         (22, 1, VAULT, Decimal(1005), Decimal(0), "ok"),
+        (23, 1, VAULT, Decimal(0), Decimal(0), "ok"),
     ], f"block bigint, log_index int, vault string, governance_shares {dec}, strategist_shares {dec}, status string")
-    mgmt = spark.createDataFrame([(b, 1, 0.0) for b in (20, 21, 22)], "block bigint, log_index int, management_fee double")
+    mgmt = spark.createDataFrame([(b, 1, 0.0) for b in (20, 21, 22, 23)], "block bigint, log_index int, management_fee double")
     state = spark.createDataFrame([
         (VAULT, "pricePerShare", "", 1, Decimal(1)),
         (VAULT, "pricePerShare", "", 22, Decimal(10)),  # written in the harvest block itself: not read
         (VAULT, "performanceFee", "", 1, Decimal(1000)),
+        (VAULT, "performanceFee", "", 22, None),  # fails from the harvest at 23 on
     ], "contract string, field string, arg string, block bigint, value decimal(38,0)")
     out = {r["block"]: r for r in H.harvest_ledger(cand, matched, mgmt, harvests, vaults, state).collect()}
     assert out[20]["status"] == "ok" and out[20]["ratio"] == pytest.approx(1.0)
     assert out[20]["depositor_gain"] == pytest.approx(900.0)
     assert out[21]["status"] == "rejected" and out[21]["reason"] == "governance fee does not reconcile"
     assert out[22]["status"] == "ok" and out[22]["ratio"] == pytest.approx(1000 / 1005)
+    assert out[23]["status"] == "quarantined" and out[23]["reason"] == "performance rate read failed"

@@ -44,6 +44,10 @@ QUERIES = {
     "stream_registry": streams.stream_registry,
     "stream_strategies": streams.stream_strategies,
     "treasury_positions": partners.treasury_positions,
+    "campaign_refunds": partners.campaign_refunds,
+    "describe_earn": tvl.describe_earn,
+    "describe_v1": tvl.describe_v1,
+    "describe_strategies": tvl.describe_strategies,
 }
 
 

@@ -21,10 +21,15 @@ def block_range(blocks: DataFrame) -> tuple[int, int] | None:
 
 
 def time_range(blocks: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
-    row = blocks.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    """First and last block time in UTC, whatever the time zone of this machine."""
+    row = blocks.agg(F.unix_micros(F.min("ts")).alias("lo"), F.unix_micros(F.max("ts")).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
-    return row["lo"], row["hi"]
+    return utc(row["lo"]), utc(row["hi"])
+
+
+def utc(micros: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def _epoch(t: dt.datetime) -> int:
@@ -44,12 +49,14 @@ def time_spine(spark: SparkSession, start: dt.datetime, end: dt.datetime, step_s
 
 
 def hourly_probes(spark: SparkSession, blocks: DataFrame) -> DataFrame:
-    """Every whole UTC hour from the hour of the first block to the last block time."""
+    """Every whole UTC hour from the first to the last block time."""
     rng = time_range(blocks)
     if rng is None:
         return spark.range(0).select(F.timestamp_seconds(F.col("id")).alias("probe"))
     lo, hi = rng
     start = lo.replace(minute=0, second=0, microsecond=0)
+    if start < lo:
+        start += dt.timedelta(hours=1)
     return time_spine(spark, start, hi, HOUR, "probe")
 
 

@@ -51,9 +51,9 @@ def match_fee_transfers(harvests: DataFrame, transfers: DataFrame, vaults: DataF
     """For each harvest, governance and strategist fee shares minted and sent in its transaction.
 
     Each vault-share transfer of a harvest transaction belongs to the next
-    harvest of that vault in the transaction.  Within that segment, ``M`` is
-    the last mint from the zero address to the vault; fee legs are transfers
-    from the vault after ``M``.  ``status`` is ``none`` without ``M``,
+    harvest of that vault in the transaction.  Within that segment, ``M`` is a
+    mint from the zero address to the vault; fee legs are transfers from the
+    vault, before or after ``M``.  ``status`` is ``none`` without ``M``,
     ``multiple`` when a side has more than one leg, else ``ok``.
     """
     keys = ["block", "tx_hash", "vault"]
@@ -76,13 +76,8 @@ def match_fee_transfers(harvests: DataFrame, transfers: DataFrame, vaults: DataF
                  F.col("_own.strategy").alias("h_strategy"))
     is_mint = ((F.col("sender") == F.lit(ZERO)) & (F.col("receiver") == F.col("vault"))).cast("int")
     u = u.withColumn("_mint", is_mint)
-    seg = ["block", "tx_hash", "vault", "h_log_index"]
-    before = Window.partitionBy(*seg).orderBy("log_index").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*seg).orderBy(F.col("log_index").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    u = u.withColumn("_mb", F.coalesce(F.max("_mint").over(before), F.lit(0)))
-    u = u.withColumn("_ma", F.coalesce(F.max("_mint").over(after), F.lit(0)))
     u = u.join(rewards, "vault", "left")
-    leg = (F.col("sender") == F.col("vault")) & (F.col("_mb") == 1) & (F.col("_ma") == 0)
+    leg = F.col("sender") == F.col("vault")
     gov = leg & (F.col("receiver") == F.col("rewards"))
     strat = leg & (F.col("receiver") == F.col("h_strategy"))
     per = u.groupBy("block", "vault", F.col("h_log_index").alias("log_index")).agg(
@@ -164,8 +159,9 @@ def harvest_ledger(candidates: DataFrame, matched: DataFrame, mgmt: DataFrame, h
     the share price of the block before: ``ratio = computed / observed`` passes
     within ``tolerance`` (both zero gives 1, only observed zero fails).
     ``status`` is ``ok``, ``rejected`` (no or ambiguous fee mint, a fee that
-    does not reconcile) or ``quarantined`` (a missing transaction or a failed
-    share-price read), with the reason beside it; no row is dropped.
+    does not reconcile) or ``quarantined`` (a missing transaction, or a share
+    price or performance rate that could not be read), with the reason beside
+    it; no row is dropped.
     """
     h = harvests.select("block", "log_index", "profit", "loss", "debt_payment", "debt_outstanding")
     c = candidates.join(h, ["block", "log_index"], "left").join(
@@ -183,8 +179,9 @@ def harvest_ledger(candidates: DataFrame, matched: DataFrame, mgmt: DataFrame, h
         (scaled("governance_shares", "decimals") * pps).alias("observed_governance"),
         (scaled("strategist_shares", "decimals") * pps).alias("strategist_fee"),
         (F.coalesce(F.col("management_fee"), F.lit(0.0))
-         + gain * F.coalesce(F.col("_perf").cast("double"), F.lit(0.0)) / F.lit(10_000.0)).alias("_gov"),
+         + gain * F.col("_perf").cast("double") / F.lit(10_000.0)).alias("_gov"),
         F.coalesce(F.col("status"), F.lit("none")).alias("_match"), F.col("_pps").isNull().alias("_nopps"),
+        F.col("_perf").isNull().alias("_norate"),
         F.col("tx_index").isNull().alias("_notx"),
     )
     capped = F.coalesce(_version_in("0.3.5", None), F.lit(False))
@@ -198,10 +195,11 @@ def harvest_ledger(candidates: DataFrame, matched: DataFrame, mgmt: DataFrame, h
     reconciled = F.coalesce(F.abs(F.col("ratio") - F.lit(1.0)) <= F.lit(tolerance), F.lit(False))
     reason = (F.when(F.col("_notx"), F.lit("transaction not found"))
               .when(F.col("_nopps"), F.lit("share price read failed"))
+              .when(F.col("_norate"), F.lit("performance rate read failed"))
               .when(F.col("_match") == "none", F.lit("no fee mint"))
               .when(F.col("_match") == "multiple", F.lit("several fee transfers"))
               .when(~reconciled, F.lit("governance fee does not reconcile")))
-    status = (F.when(F.col("_notx") | F.col("_nopps"), F.lit("quarantined"))
+    status = (F.when(F.col("_notx") | F.col("_nopps") | F.col("_norate"), F.lit("quarantined"))
               .when(reason.isNotNull(), F.lit("rejected")).otherwise(F.lit("ok")))
     depositors = F.col("profit") - F.col("governance_fee") - F.coalesce(F.col("strategist_fee"), F.lit(0.0))
     return c.select("block", "log_index", "tx_hash", "vault", "strategy", "api_version", "profit", "loss",

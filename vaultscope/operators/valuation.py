@@ -259,12 +259,12 @@ def gauge_boost(state: DataFrame, vaults: DataFrame, blocks: DataFrame) -> DataF
     boost = F.when(F.col("b") == 0, F.lit(1.0)).otherwise(F.lit(2.5) * F.col("wb") / F.col("b"))
     min_ve = F.when(F.col("t") == 0, F.lit(None)).otherwise(F.col("v") * F.col("b") / F.col("t"))
     t = t.withColumn("boost", boost).withColumn("min_ve", min_ve)
-    lim = F.least(F.col("b"), F.lit(0.4) * F.col("b") + F.lit(0.6) * F.col("t") * safe_div(F.col("min_ve"), F.col("v")))
-    t = t.withColumn("lim", lim)
+    boosted = F.lit(0.4) * F.col("b") + F.lit(0.6) * F.col("t") * safe_div(F.col("min_ve"), F.col("v"))
+    t = t.withColumn("lim", F.when(boosted.isNotNull(), F.least(F.col("b"), boosted)))
     d1 = F.col("ws") + F.col("lim") - F.col("wb")
     d2 = F.col("ws") + F.lit(0.4) * F.col("b") - F.col("wb")
     inner = F.lit(0.4) * F.col("b") / d2
-    max_boost = F.when((d1 == 0) | (d2 == 0) | (inner == 0), F.lit(1.0)).otherwise((F.col("lim") / d1) / inner)
+    max_boost = F.when((F.col("t") == 0) | (F.col("v") == 0) | (d1 == 0) | (d2 == 0) | (inner == 0), F.lit(1.0)).otherwise((F.col("lim") / d1) / inner)
     return t.select("gauge", "block", "boost", "min_ve", max_boost.alias("max_boost"))
 
 

@@ -338,10 +338,11 @@ def lending_yields(lending: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def gauge_emissions(state: DataFrame, tokens: DataFrame, blocks: DataFrame, lp_of_gauge: DataFrame,
-                    reward_token: str) -> DataFrame:
+                    reward_token: str | None = None) -> DataFrame:
     """Yearly reward rate and yield each gauge pays per staked dollar, at every block.
 
-    ``lp_of_gauge`` maps ``gauge`` to its LP ``token``.  With the as-of
+    ``lp_of_gauge`` maps ``gauge`` to its LP ``token`` and, unless one
+    ``reward_token`` serves all, to the ``reward_token`` that it pays.  With the as-of
     inflation rate, relative weight and working supply ``W`` (all / 1e18):
     ``rate = inflation × weight × seconds per year / W × 0.4 / price(LP)``, 0
     when ``W`` or the LP price is 0 or missing; ``apy = rate × price(reward)``.
@@ -349,16 +350,17 @@ def gauge_emissions(state: DataFrame, tokens: DataFrame, blocks: DataFrame, lp_o
     from vaultscope.functions.numeric import SECONDS_PER_YEAR
     from vaultscope.operators.pricing import prices_at
 
-    g = lp_of_gauge.select(F.lower(F.trim("gauge")).alias("gauge"), F.lower(F.trim("token")).alias("lp"))
+    paid = F.col("reward_token") if reward_token is None else F.lit(reward_token)
+    g = lp_of_gauge.select(F.lower(F.trim("gauge")).alias("gauge"), F.lower(F.trim("token")).alias("lp"),
+                           F.lower(F.trim(paid)).alias("rw"))
     probes = spine_after(g.withColumn("_from", F.lit(0).cast("long")), blocks.select("block"), "_from")
-    w = fields_at(state, probes.select("gauge", "lp", "block"), "gauge",
+    w = fields_at(state, probes.select("gauge", "lp", "rw", "block"), "gauge",
                   ["inflation_rate", "gauge_relative_weight", "working_supply"], names=["_inf", "_wt", "_ws"])
     lp_px = prices_at(tokens, state, w.select(F.col("lp").alias("token"), "block")).select(
         F.col("token").alias("lp"), "block", F.col("price").alias("_lp_px"))
-    rw = reward_token.strip().lower()
-    rw_px = prices_at(tokens, state, w.select(F.lit(rw).alias("token"), "block")).select(
-        "block", F.col("price").alias("_rw_px"))
-    j = w.join(lp_px, ["lp", "block"], "left").join(rw_px, "block", "left")
+    rw_px = prices_at(tokens, state, w.select(F.col("rw").alias("token"), "block").distinct()).select(
+        F.col("token").alias("rw"), "block", F.col("price").alias("_rw_px"))
+    j = w.join(lp_px, ["lp", "block"], "left").join(rw_px, ["rw", "block"], "left")
     inf, wt, ws = (F.col(c).cast("double") / F.lit(1e18) for c in ["_inf", "_wt", "_ws"])
     zero = (F.coalesce(ws, F.lit(0.0)) == 0) | (F.coalesce(F.col("_lp_px"), F.lit(0.0)) == 0)
     rate = F.when(zero, F.lit(0.0)).otherwise(

@@ -1,6 +1,6 @@
 WITH head AS (SELECT max(block) AS h FROM blocks),
 probes AS (
-  SELECT unnest(generate_series(date_trunc('hour', timezone('UTC', min(ts))), timezone('UTC', max(ts)),
+  SELECT unnest(generate_series(date_trunc('hour', timezone('UTC', min(ts)) + INTERVAL 3599999999 MICROSECOND), timezone('UTC', max(ts)),
                                 INTERVAL 1 HOUR)) AS probe FROM blocks
 ),
 firsts AS (

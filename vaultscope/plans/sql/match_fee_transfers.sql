@@ -22,7 +22,7 @@ m AS (
 ),
 legs AS (
   SELECT w.*, v.rewards FROM w JOIN m USING (block, hli) LEFT JOIN v USING (vault)
-  WHERE m.mli IS NOT NULL AND w.log_index > m.mli AND w.sender = w.vault
+  WHERE m.mli IS NOT NULL AND w.sender = w.vault
 ),
 agg AS (
   SELECT block, hli,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultscope.operators import blocks as B
 from vaultscope.operators import registry as R
@@ -83,3 +84,19 @@ def vault_catalogue(spark: SparkSession, root: str) -> DataFrame:
         F.col("vault").alias("address"), "name", "product", F.col("api_version").alias("version"),
         F.col("token_info").alias("token"), "tvl", "apy", F.coalesce("strategies", F.array()).alias("strategies"))
     return doc.select("vault", "product", F.to_json(body, {"ignoreNullFields": "false"}).alias("document"))
+
+
+def gauge_emissions(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly reward rate and yield that each gauge pays per staked dollar."""
+    L = Ledger(spark, root)
+    links = L.roles.filter(F.col("role") == "gauge").select(
+        F.col("contract").alias("gauge"), F.col("target").alias("token"), F.get("tokens", F.lit(0)).alias("reward_token"))
+    return Y.gauge_emissions(L.state, L.tokens, L.blocks, links)
+
+
+def reward_apr(spark: SparkSession, root: str) -> DataFrame:
+    """Extra yield of each pool's reward programmes, per reward token."""
+    L = Ledger(spark, root)
+    programmes = L.roles.filter(F.col("role") == "programme").select(
+        F.col("contract").alias("staking"), F.col("target").alias("pool"), F.explode("tokens").alias("reward_token"))
+    return Y.reward_apr(L.state.unionByName(L.positions), L.tokens, L.blocks, programmes)

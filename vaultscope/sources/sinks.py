@@ -7,22 +7,33 @@ write it to a new location; a path that is being read is never overwritten.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+
+def children(spark: SparkSession, path: str) -> dict[str, bool] | None:
+    """Names in a folder of any store that Spark can reach, each with whether it is a folder; None without the folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(place) or store.getFileStatus(place).isFile():
+        return None
+    return {f.getPath().getName(): f.isDirectory() for f in store.listStatus(place)}
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    Only a missing or still empty folder counts as nothing written; a damaged table raises.
+    """
+    if not any(not name.startswith(("_", ".")) for name in children(spark, path) or ()):
         return None
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
 
 
 def append_snapshots(rows: DataFrame, target: str, key: str = "snapshot") -> int:
@@ -59,9 +70,12 @@ def insert_missing(current: DataFrame | None, rows: DataFrame, keys: Sequence[st
 
 
 def write_new_version(df: DataFrame, table_dir: str, version: int, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as version ``version`` of a table folder and return its path."""
-    path = os.path.join(table_dir, f"v{version:06d}")
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as version ``version`` of a table folder and return its path.
+
+    Each attempt has a folder of its own, so a repeated one never touches the version it reads.
+    """
+    path = os.path.join(table_dir, f"v{version:06d}-{uuid.uuid4().hex[:8]}")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -69,15 +83,17 @@ def write_new_version(df: DataFrame, table_dir: str, version: int, partition_by:
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
-    """Highest written version of a table folder (0, None when empty)."""
-    local = table_dir[len("file:"):] if table_dir.startswith("file:") else table_dir
-    if not os.path.isdir(local):
-        return 0, None
-    done = sorted(d for d in os.listdir(local)
-                  if d.startswith("v") and os.path.exists(os.path.join(local, d, "_SUCCESS")))
-    if not done:
-        return 0, None
-    return int(done[-1][1:]), os.path.join(table_dir, done[-1])
+    """Highest completely written version of a table folder (0, None when empty).
+
+    Attempts at one version hold the same rows; the first name counts.
+    """
+    versions = sorted(((-int(name[1:7]), name) for name, folder in (children(spark, table_dir) or {}).items()
+                       if folder and name.startswith("v")))
+    for number, name in versions:
+        path = os.path.join(table_dir, name)
+        if "_SUCCESS" in (children(spark, path) or {}):
+            return -number, path
+    return 0, None
 
 
 def write_reports(df: DataFrame, path: str, by: str, order: Sequence[str]) -> None:

@@ -7,10 +7,9 @@ with its declared schema; new files are picked up as they land.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultscope.sources.sinks import children
 from vaultscope.sources.tables import SCHEMAS
 
 
@@ -20,8 +19,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
+    if (children(spark, root) or {}).get(f"{name}.parquet") is False:
         # A single exported file: watch its folder for files of that name only.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)

@@ -42,6 +42,16 @@ SCHEMAS: dict[str, str] = {
         "block bigint, log_index int, registry string, event string, vault string, token string, "
         "api_version string, template string, governance string, tag string"
     ),
+    "position_reads": f"contract string, field string, arg string, block bigint, value {AMOUNT}",
+    "contract_roles": "contract string, role string, target string, tokens array<string>, block bigint",
+    "exit_transfers": (
+        "block bigint, log_index int, tx_hash string, tx_sender string, token string, sender string, "
+        f"receiver string, value {AMOUNT}, sender_is_contract boolean"
+    ),
+    "refund_campaigns": (
+        "campaign string, vaults array<string>, fee_token string, payers array<string>, collector string, "
+        "from_block bigint, to_block bigint, excluded array<string>"
+    ),
 }
 
 
@@ -112,11 +122,35 @@ class Ledger:
     @cached_property
     def state(self) -> DataFrame:
         """State change log with one row per (contract, field, arg, block)."""
-        s = self.raw("state_reads").select(
+        return self._reads("state_reads")
+
+    @cached_property
+    def positions(self) -> DataFrame:
+        """More contract reads in the same form: reward programmes, pools, v1 strategies and escrows."""
+        return self._reads("position_reads")
+
+    def _reads(self, name: str) -> DataFrame:
+        s = self.raw(name).select(
             lower_addr("contract").alias("contract"), "field", lower_addr("arg").alias("arg"), "block", "value"
         )
         return s.groupBy("contract", "field", "arg", "block").agg(F.max("value").alias("value"))
 
+    @cached_property
+    def roles(self) -> DataFrame:
+        """What further contracts belong to, one row per contract."""
+        return self.raw("contract_roles").select(
+            lower_addr("contract").alias("contract"), "role", lower_addr("target").alias("target"),
+            F.transform("tokens", lower_addr).alias("tokens"), "block",
+        )
+
+    @cached_property
+    def exits(self) -> DataFrame:
+        """Share burns and fees of retired vaults, one row per (block, log_index)."""
+        e = self.raw("exit_transfers")
+        addresses = [lower_addr(c).alias(c) for c in ("tx_hash", "tx_sender", "token", "sender", "receiver")]
+        return e.select("block", "log_index", *addresses, "value", "sender_is_contract").dropDuplicates(
+            ["block", "log_index"])
+
     @cached_property
     def transactions(self) -> DataFrame:
         return self.raw("chain_txs").select(
