@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vaultscope.operators.asof import BLOCK_BUCKET, asof_join
 
 HOUR = 3600
+SPREAD = 16
 
 
 def block_range(blocks: DataFrame) -> tuple[int, int] | None:
@@ -124,8 +125,10 @@ def spine_after(dim: DataFrame, blocks: DataFrame, start: str, inclusive: bool |
 
     ``inclusive`` may be a boolean column name to choose ``>=`` per row.  The
     pairing is an equi-join on a block bucket: the small side is expanded over
-    the buckets it spans, the block table is only tagged, so no side is
-    broadcast unchecked and no nested loop is planned.
+    the buckets it spans, so no side is broadcast unchecked and no nested loop
+    is planned.  Each bucket is dealt into ``SPREAD`` parts by a hash of the
+    ``dim`` row, with the narrow block table in each, so that its pairs spread
+    over many tasks.
     """
     rng = block_range(blocks)
     if rng is None:
@@ -135,11 +138,13 @@ def spine_after(dim: DataFrame, blocks: DataFrame, start: str, inclusive: bool |
     d = dim.withColumn(
         "_k", F.explode(F.when(first_k <= F.lit(hi_k), F.sequence(first_k, F.lit(hi_k))).otherwise(F.array()))
     )
-    b = blocks.withColumn("_k", F.floor(F.col("block") / F.lit(width)))
+    d = d.withColumn("_part", F.pmod(F.xxhash64(*[c for c, t in dim.dtypes if not t.startswith("map")]), F.lit(SPREAD)))
+    b = blocks.withColumn("_k", F.floor(F.col("block") / F.lit(width))).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
     if isinstance(inclusive, str):
         cond = F.when(F.col(inclusive), F.col("block") >= F.col(start)).otherwise(F.col("block") > F.col(start))
     elif inclusive:
         cond = F.col("block") >= F.col(start)
     else:
         cond = F.col("block") > F.col(start)
-    return d.join(b, "_k").filter(cond).drop("_k")
+    return d.join(b, ["_k", "_part"]).filter(cond).drop("_k", "_part")

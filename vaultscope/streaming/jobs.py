@@ -18,11 +18,14 @@ e.g. ``{"processingTime": "15 seconds"}`` to keep a job running.
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from vaultscope.operators import descriptions as D
 from vaultscope.operators import registry as R
 from vaultscope.operators import valuation as V
 from vaultscope.operators.series import series_name
@@ -36,17 +39,27 @@ CONFIRMATIONS = 12
 TRANSFER_KEY = ["block", "log_index"]
 
 
-def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
-         trigger: dict | None = None, output_mode: str = "append") -> None:
+def _start(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
+           trigger: dict | None = None, output_mode: str = "append") -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode(output_mode)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    writer.start().awaitTermination()
+    return writer.start()
+
+
+def _run(*args, **options) -> None:
+    _start(*args, **options).awaitTermination()
 
 
 def _append_new(rows: DataFrame, target: str, keys: list[str], partition: str | None = None) -> None:
-    """Append rows whose keys are not stored yet; the stored table is read only in the rows' partitions."""
+    """Append rows whose keys are not stored yet; the stored table is read only between the rows' first and last block."""
     stored = read_if_exists(rows.sparkSession, target)
     if stored is not None:
+        first, last = rows.agg(F.min("block"), F.max("block")).first()
+        if first is None:
+            return
+        stored = stored.filter(F.col("block").between(first, last))
+        if partition:
+            stored = stored.filter(F.col(partition).between(first // BLOCK_RANGE * BLOCK_RANGE, last))
         on = keys + ([partition] if partition else [])
         rows = rows.join(stored.select(*on), on, "left_anti")
     w = rows.write.mode("append")
@@ -91,6 +104,7 @@ def run_stream_confirmed_transfers(spark: SparkSession, root: str, base: str, de
     ``head - depth`` that were not released before.
     """
     f = _folders(base)
+    turn = threading.Lock()  # both streams release, one at a time
 
     def release() -> None:
         heads = read_if_exists(spark, f["heads"])
@@ -106,14 +120,18 @@ def run_stream_confirmed_transfers(spark: SparkSession, root: str, base: str, de
     def on_blocks(batch: DataFrame, _: int) -> None:
         batch.agg(F.max("block").alias("block")).filter(F.col("block").isNotNull()).write.mode("append").parquet(
             f["heads"])
-        release()
+        with turn:
+            release()
 
     def on_transfers(batch: DataFrame, _: int) -> None:
         batch.write.mode("append").parquet(f["staging"])
-        release()
+        with turn:
+            release()
 
-    _run(read_stream(spark, root, "blocks"), f["checkpoint_blocks"], on_blocks, trigger)
-    _run(read_stream(spark, root, "token_transfers"), f["checkpoint"], on_transfers, trigger)
+    running = [_start(read_stream(spark, root, "blocks"), f["checkpoint_blocks"], on_blocks, trigger),
+               _start(read_stream(spark, root, "token_transfers"), f["checkpoint"], on_transfers, trigger)]
+    for query in running:
+        query.awaitTermination()
     return f["table"]
 
 
@@ -174,12 +192,12 @@ def _new_confirmed_blocks(spark: SparkSession, batch: DataFrame, staging: str, e
 def run_stream_total_tvl(spark: SparkSession, root: str, base: str, trigger: dict | None = None) -> str:
     """Append one grand total of value locked per newly confirmed block (a higher block exists)."""
     f = _folders(base)
-    L = Ledger(spark, root)
 
     def handle(batch: DataFrame, _: int) -> None:
         ready = _new_confirmed_blocks(spark, batch, f["staging"], f["table"])
         if ready is None:
             return
+        L = Ledger(spark, root)  # a frame keeps the file list of its start, so each batch reads anew
         totals = V.total_tvl_per_block(L.vaults, L.tokens, L.state, ready)
         _append_new(totals, f["table"], ["block"])
 
@@ -190,9 +208,9 @@ def run_stream_total_tvl(spark: SparkSession, root: str, base: str, trigger: dic
 def run_stream_hourly_tvl(spark: SparkSession, root: str, base: str, trigger: dict | None = None) -> str:
     """Append hourly value-locked snapshots once each hour is five minutes old; never repeat an hour."""
     f = _folders(base)
-    L = Ledger(spark, root)
 
     def handle(batch: DataFrame, _: int) -> None:
+        L = Ledger(spark, root)
         _append_new(batch.select("block", "ts"), f["staging"], ["block"])
         staged = spark.read.parquet(f["staging"])
         as_of = staged.agg(F.max("ts")).first()[0]
@@ -247,19 +265,32 @@ def share_price_deltas(stored: DataFrame) -> DataFrame:
 
 
 def run_live_metrics_export(spark: SparkSession, root: str, base: str, trigger: dict | None = None) -> str:
-    """At each newly confirmed block, describe v2 vaults and lending markets and append labelled samples."""
+    """At each newly confirmed block, describe every product's vaults and all strategies and append labelled samples.
+
+    Blocks are marked done after their samples are stored.  Should a stop fall between the
+    two, the blocks come again, and samples of times already stored are left out.
+    """
     f = _folders(base)
-    L = Ledger(spark, root)
-    reg = R.registry_vaults(L.registry_events, L.tokens)
 
     def handle(batch: DataFrame, _: int) -> None:
         ready = _new_confirmed_blocks(spark, batch, f["staging"], f["heads"])
         if ready is None:
             return
+        L = Ledger(spark, root)
+        reg = R.registry_vaults(L.registry_events, L.tokens)
+        stored = read_if_exists(spark, f["table"])
         ready = ready.cache()
-        v2 = V.describe_v2_vaults(L.vaults, L.tokens, L.state, ready, reg)
-        samples = v2_samples(v2, L.vaults, reg, ready).unionByName(
-            lending_samples(V.describe_lending(L.vaults, L.tokens, L.state, ready), L.vaults, ready))
+        fresh = ready if stored is None else ready.join(stored.select("ts").distinct(), "ts", "left_anti")
+        v2 = V.describe_v2_vaults(L.vaults, L.tokens, L.state, fresh, reg)
+        samples = v2_samples(v2, L.vaults, reg, fresh)
+        for described, metric, version in (
+            (V.describe_lending(L.vaults, L.tokens, L.state, fresh), "lending_param", "ib"),
+            (D.describe_earn(L.vaults, L.tokens, L.state, fresh), "earn_param", "earn"),
+            (D.describe_v1(L.vaults, L.tokens, L.state, L.positions, L.roles, fresh), "vault_param", "v1"),
+        ):
+            samples = samples.unionByName(vault_samples(described, L.vaults, fresh, metric, version))
+        strategies = D.describe_strategies(L.vaults, L.state, L.strategy_events, fresh)
+        samples = samples.unionByName(strategy_samples(strategies, L.vaults, fresh))
         samples.write.mode("append").parquet(f["table"])
         ready.select("block").write.mode("append").parquet(f["heads"])
         ready.unpersist()
@@ -280,13 +311,21 @@ def v2_samples(described: DataFrame, vaults: DataFrame, registry: DataFrame, blo
     return d.select(F.lit("vault_param").alias("metric"), labels.alias("labels"), "ts", "value")
 
 
-def lending_samples(described: DataFrame, vaults: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Lending market figures as ``lending_param`` samples."""
-    params = ["supplied", "utilization", "tvl"]
+def vault_samples(described: DataFrame, vaults: DataFrame, blocks: DataFrame, metric: str, version: str) -> DataFrame:
+    """Every numeric column of a wide vault description as a labelled sample; nulls have none."""
+    params = [c for c, t in described.dtypes if t == "double"]
     d = described.select("vault", "block", F.explode(F.array(*[
-        F.struct(F.lit(p).alias("param"), F.col(p).cast("double").alias("value")) for p in params])).alias("p"))
+        F.struct(F.lit(p).alias("param"), F.col(p).alias("value")) for p in params])).alias("p"))
     d = d.select("vault", "block", "p.param", "p.value").filter(F.col("value").isNotNull())
     d = d.join(vaults.select("vault", "name"), "vault", "left").join(blocks.select("block", "ts"), "block")
     labels = F.create_map(F.lit("vault"), F.col("name"), F.lit("param"), F.col("param"), F.lit("address"),
-                          F.col("vault"), F.lit("version"), F.lit("ib"))
-    return d.select(F.lit("lending_param").alias("metric"), labels.alias("labels"), "ts", "value")
+                          F.col("vault"), F.lit("version"), F.lit(version))
+    return d.select(F.lit(metric).alias("metric"), labels.alias("labels"), "ts", "value")
+
+
+def strategy_samples(described: DataFrame, vaults: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Long-form strategy descriptions as ``strategy_param`` samples."""
+    d = described.join(vaults.select("vault", "name"), "vault", "left").join(blocks.select("block", "ts"), "block")
+    labels = F.create_map(F.lit("vault"), F.col("name"), F.lit("param"), F.col("param"), F.lit("address"), F.col("vault"),
+                          F.lit("version"), F.lit("v2"), F.lit("strategy"), F.col("strategy"))
+    return d.select(F.lit("strategy_param").alias("metric"), labels.alias("labels"), "ts", "value")
