@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultscope.functions.numeric import SECONDS_PER_BLOCK, apr_from_apy, version_at_least
@@ -80,9 +80,9 @@ def annualized_return(vaults: DataFrame, state: DataFrame, b0: int, b1: int) ->
                     .alias("apr"))
 
 
-def daily_samples(blocks: DataFrame) -> DataFrame:
-    """Per complete day: ``block`` (its last block), ``ts``, ``week_ago`` and ``month_ago`` blocks."""
-    days = day_end_blocks(blocks).select("block", "ts")
+def daily_samples(blocks: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Per complete day, or row of ``days``: its last ``block`` and ``ts``, and the blocks ``week_ago`` and ``month_ago``."""
+    days = (day_end_blocks(blocks) if days is None else days).select("block", "ts")
     wk = block_after(blocks, days.select((F.col("ts") - F.expr("INTERVAL 7 DAYS")).alias("_pw")).distinct(), "_pw")
     wk = wk.select("_pw", F.col("block").alias("week_ago"))
     days = days.withColumn("_pw", F.col("ts") - F.expr("INTERVAL 7 DAYS")).join(wk, "_pw", "left")
@@ -92,9 +92,9 @@ def daily_samples(blocks: DataFrame) -> DataFrame:
     return days.select("block", "ts", "week_ago", "month_ago")
 
 
-def pool_fee_yield(tokens: DataFrame, state: DataFrame, blocks: DataFrame) -> DataFrame:
+def pool_fee_yield(tokens: DataFrame, state: DataFrame, blocks: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Daily-compounded trading-fee yield of each stable-swap pool over the past week, per complete day."""
-    days = day_end_blocks(blocks).select("block", "ts")
+    days = (day_end_blocks(blocks) if days is None else days).select("block", "ts")
     b0 = block_after(blocks, days.select(F.col("block").alias("_b"), (F.col("ts") - F.expr("INTERVAL 7 DAYS"))
                                          .alias("_p")), "_p").select("_b", F.col("block").alias("b0"))
     days = days.join(b0, F.col("block") == F.col("_b"), "left").drop("_b")
@@ -119,13 +119,11 @@ def pool_fee_yield(tokens: DataFrame, state: DataFrame, blocks: DataFrame) -> Da
                       F.when(missing, F.lit("no earlier price")).alias("error"))
 
 
-def first_strategy_at(strategy_events: DataFrame, probes: DataFrame) -> DataFrame:
-    """For each ``(vault, block)`` probe, its first active strategy as of that block.
+def strategies_at(strategy_events: DataFrame, probes: DataFrame) -> DataFrame:
+    """The strategies active at each ``(vault, block)`` probe, with the block of their first event.
 
-    The first strategy has the smallest first event block, then the smallest
-    address.  Each (vault, strategy) pair is probed at the probe blocks at or
-    after its first event; its state there is its last action, found by an
-    as-of join.
+    Each (vault, strategy) pair is probed at the probe blocks at or after its first event; its
+    state there is its last action, found by an as-of join.
     """
     acts = strategy_actions(strategy_events)
     last_in_block = acts.groupBy("vault", "strategy", "block").agg(
@@ -134,7 +132,12 @@ def first_strategy_at(strategy_events: DataFrame, probes: DataFrame) -> DataFram
     pp = probes.select("vault", "block").join(pairs, "vault").filter(F.col("block") >= F.col("first_block"))
     st = asof_join(pp, last_in_block.withColumnRenamed("block", "_ab"), ["vault", "strategy"], ["active"],
                    probe_on="block", fact_on="_ab")
-    first = st.filter(F.col("active")).groupBy("vault", "block").agg(
+    return st.filter(F.col("active")).select("vault", "block", "strategy", "first_block")
+
+
+def first_strategy_at(strategy_events: DataFrame, probes: DataFrame) -> DataFrame:
+    """The active strategy of each probe with the earliest first event, then the smallest address."""
+    first = strategies_at(strategy_events, probes).groupBy("vault", "block").agg(
         F.min(F.struct("first_block", "strategy")).alias("f"))
     return first.select("vault", "block", F.col("f.strategy").alias("first_strategy"))
 
@@ -161,6 +164,18 @@ def fee_fractions(probes: DataFrame, state: DataFrame, strategy_events: DataFram
                     _bps_fraction("_mf").alias("management"), _bps_fraction("_k").alias("keep"))
 
 
+def v1_fee_fractions(probes: DataFrame, state: DataFrame, roles: DataFrame) -> DataFrame:
+    """Fee fractions of v1 vaults at each ``(vault, block)``, read from the strategy in use there."""
+    used = roles.filter(F.col("role") == "v1_strategy").select(
+        F.col("target").alias("vault"), F.coalesce("block", F.lit(0)).alias("_since"), F.col("contract").alias("strategy"))
+    used = used.groupBy("vault", "_since").agg(F.min("strategy").alias("strategy"))
+    at = asof_join(probes.select("vault", "block"), used, ["vault"], ["strategy"], fact_on="_since")
+    w = fields_at(state, at, "strategy", ["performanceFee", "strategistReward", "treasuryFee", "keepCRV"],
+                  names=["_pf", "_sr", "_tf", "_k"])
+    return w.select("vault", "block", (_bps_fraction("_pf") + _bps_fraction("_sr") + _bps_fraction("_tf"))
+                    .alias("performance"), F.lit(0.0).alias("management"), _bps_fraction("_k").alias("keep"))
+
+
 def _prices_at_samples(samples: DataFrame, state: DataFrame, columns: list[str]) -> DataFrame:
     """Share price (raw) at each named sample block of each ``(vault, field, block)`` row."""
     long = samples.select("vault", "field", "block", F.explode(F.array(*[
@@ -179,18 +194,18 @@ def _points(now_p, week_p, month_p, incept_p, now_b, week_b, month_b, incept_b):
             linear_return(now_p, incept_p, now_b, incept_b))
 
 
-def yield_v1(vaults: DataFrame, state: DataFrame, blocks: DataFrame, fees: DataFrame | None = None) -> DataFrame:
-    """Week, month and since-inception returns of v1 vaults at each complete day, with net and gross yield.
+def yield_v1(vaults: DataFrame, state: DataFrame, blocks: DataFrame, roles: DataFrame,
+             days: DataFrame | None = None, product: str = "v1") -> DataFrame:
+    """Week, month and since-inception returns of v1 or earn vaults at each complete day, with net and gross yield.
 
     A failed read falls back to the next later sample (now to the inception
-    price 1.0), as does a sample taken before the vault existed.  ``fees``
-    (``vault, performance``) supplies the strategy's performance fraction;
-    without it the fee is 0.
+    price 1.0), as does a sample taken before the vault existed.  The fee is that of
+    the strategy in use at the time, by ``roles``.
     """
-    v1 = vaults.filter((F.col("product") == "v1") & F.col("created").isNotNull()).select(
+    v1 = vaults.filter((F.col("product") == product) & F.col("created").isNotNull()).select(
         "vault", F.lit("getPricePerFullShare").alias("field"), "created")
-    days = daily_samples(blocks)
-    s = active_vaults(vaults.filter(F.col("product") == "v1"), days.select("block")).select("vault", "block") \
+    days = daily_samples(blocks, days)
+    s = active_vaults(vaults.filter(F.col("product") == product), days.select("block")).select("vault", "block") \
         .join(v1, "vault").join(days, "block")
     px = _prices_at_samples(s, state, ["block", "week_ago", "month_ago"])
     s = s.join(px, ["vault", "block"], "left")
@@ -203,25 +218,33 @@ def yield_v1(vaults: DataFrame, state: DataFrame, blocks: DataFrame, fees: DataF
     wk, mo, inc = _points(now_p, week_p, month_p, one, F.col("block"), F.col("week_ago"), F.col("month_ago"),
                           F.col("created"))
     s = s.select("vault", "block", wk.alias("week_ago_apy"), mo.alias("month_ago_apy"), inc.alias("inception_apy"))
-    if fees is not None:
-        s = s.join(fees.select("vault", "performance"), "vault", "left")
-    else:
-        s = s.withColumn("performance", F.lit(None).cast("double"))
-    perf = F.coalesce(F.col("performance"), F.lit(0.0))
+    s = s.join(v1_fee_fractions(s, state, roles), ["vault", "block"], "left")
+    perf = F.col("performance")
     net = F.col("month_ago_apy")
     gross = F.try_divide(apr_from_apy(net), F.lit(1.0) - perf)
-    return s.select("vault", "block", F.lit("v1:simple").alias("type"), gross.alias("gross_apr"), net.alias("net_apy"),
-                    perf.alias("performance"), F.lit(0.0).alias("withdrawal"), F.lit(None).cast("double")
+    return s.select("vault", "block", F.lit(f"{product}:simple").alias("type"), gross.alias("gross_apr"), net.alias("net_apy"),
+                    "performance", F.lit(0.0).alias("withdrawal"), F.lit(None).cast("double")
                     .alias("management"), "week_ago_apy", "month_ago_apy", "inception_apy",
                     F.lit(None).cast("string").alias("error"))
 
 
-def _harvest_index(harvests: DataFrame, lifecycle: DataFrame) -> DataFrame:
-    """Harvests of each vault's active strategies numbered 1, 2, ... in block order (``vault, block, idx``)."""
-    active = lifecycle.filter(F.col("active")).select("vault", "strategy")
-    h = harvests.join(active, ["vault", "strategy"], "left_semi").select("vault", "block", "log_index")
-    per_block = h.groupBy("vault", "block").agg(F.count(F.lit(1)).alias("_n"))
-    return running_sum(per_block, ["vault"], "block", "_n", "idx")
+def _crews(strategy_events: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The set of strategies active at each ``(vault, block)``, and each distinct set's members.
+
+    A set is named ``crew``.  A vault has as many as its strategies changed between probes.
+    """
+    active = strategies_at(strategy_events, probes)
+    sets = active.groupBy("vault", "block").agg(F.array_sort(F.collect_set("strategy")).alias("members"))
+    sets = cut_lineage(sets.withColumn("crew", F.sha2(F.concat_ws(" ", "members"), 256)))
+    members = sets.select("vault", "crew", F.explode("members").alias("strategy")).distinct()
+    return sets.select("vault", "block", "crew"), members
+
+
+def _harvest_index(harvests: DataFrame, members: DataFrame) -> DataFrame:
+    """Harvests of each set of strategies numbered 1, 2, ... in block order (``vault, crew, block, idx``)."""
+    h = harvests.select("vault", "strategy", "block").join(members, ["vault", "strategy"])
+    per_block = h.groupBy("vault", "crew", "block").agg(F.count(F.lit(1)).alias("_n"))
+    return running_sum(per_block, ["vault", "crew"], "block", "_n", "idx")
 
 
 def _pick(kind: str, col: str) -> Column:
@@ -236,18 +259,18 @@ def _harvest_points(days: DataFrame, hidx: DataFrame) -> DataFrame:
     before the sample, so they find harvests strictly earlier) and forward for
     the first harvest at or after a sample.
     """
-    back = days.select("vault", "block", F.explode(F.array(
+    back = days.select("vault", "crew", "block", F.explode(F.array(
         F.struct(F.lit("now").alias("k"), F.col("block").alias("pos")),
         F.struct(F.lit("week_ago_lo").alias("k"), (F.col("week_ago") - 1).alias("pos")),
         F.struct(F.lit("month_ago_lo").alias("k"), (F.col("month_ago") - 1).alias("pos")))).alias("p"))
-    back = back.select("vault", "block", "p.k", "p.pos").filter(F.col("pos").isNotNull())
-    fwd = days.select("vault", "block", F.explode(F.array(
+    back = back.select("vault", "crew", "block", "p.k", "p.pos").filter(F.col("pos").isNotNull())
+    fwd = days.select("vault", "crew", "block", F.explode(F.array(
         F.struct(F.lit("week_ago_hi").alias("k"), F.col("week_ago").alias("pos")),
         F.struct(F.lit("month_ago_hi").alias("k"), F.col("month_ago").alias("pos")))).alias("p"))
-    fwd = fwd.select("vault", "block", "p.k", "p.pos").filter(F.col("pos").isNotNull())
-    facts = hidx.select("vault", F.col("block").alias("_hb"), F.col("block").alias("hb"), "idx")
-    b = asof_join(back, facts, ["vault"], ["hb", "idx"], probe_on="pos", fact_on="_hb")
-    f = asof_join(fwd, facts, ["vault"], ["hb", "idx"], probe_on="pos", fact_on="_hb", direction="forward")
+    fwd = fwd.select("vault", "crew", "block", "p.k", "p.pos").filter(F.col("pos").isNotNull())
+    facts = hidx.select("vault", "crew", F.col("block").alias("_hb"), F.col("block").alias("hb"), "idx")
+    b = asof_join(back, facts, ["vault", "crew"], ["hb", "idx"], probe_on="pos", fact_on="_hb")
+    f = asof_join(fwd, facts, ["vault", "crew"], ["hb", "idx"], probe_on="pos", fact_on="_hb", direction="forward")
     both = b.unionByName(f)
     return both.groupBy("vault", "block").agg(
         _pick("now", "idx").alias("n_harvests"), _pick("now", "hb").alias("last_harvest"),
@@ -256,26 +279,30 @@ def _harvest_points(days: DataFrame, hidx: DataFrame) -> DataFrame:
     )
 
 
-def yield_v2(vaults: DataFrame, state: DataFrame, harvests: DataFrame, lifecycle: DataFrame,
-             strategy_events: DataFrame, blocks: DataFrame) -> DataFrame:
+def yield_v2(vaults: DataFrame, state: DataFrame, harvests: DataFrame, strategy_events: DataFrame, blocks: DataFrame,
+             days: DataFrame | None = None) -> DataFrame:
     """Yield of v2 vaults at each complete day, by the method their API version calls for.
 
     From version 0.3.2 the averaged method reads share prices at the sample
     blocks and needs 4 harvests; earlier vaults use harvest-aligned prices
     (the last harvest, and the harvests closest to a week and a month ago) and
     need 10.  The third harvest starts the vault's history.  Harvests count up
-    to the evaluation block.
+    to the evaluation block, and only those of strategies active there.
     """
     v2 = vaults.filter(F.col("product") == "v2").select("vault", "api_version", "decimals")
-    days = daily_samples(blocks)
+    days = daily_samples(blocks, days)
     act = active_vaults(vaults.filter(F.col("product") == "v2"), days.select("block")).select("vault", "block")
     s = act.join(v2, "vault").join(days, "block")
     s = s.withColumn("_avg", F.coalesce(version_at_least("api_version", AVERAGE_FROM_VERSION), F.lit(False)))
-    hidx = _harvest_index(harvests, lifecycle)
+    crews, members = _crews(strategy_events, act)
+    s = s.join(crews, ["vault", "block"], "left")
+    hidx = _harvest_index(harvests, members)
     third = hidx.filter((F.col("idx") >= 3) & (F.col("idx") - F.col("_n") < 3)).select(
-        "vault", F.col("block").alias("inception_block"))
-    s = s.join(third, "vault", "left")
-    s = s.join(_harvest_points(s.select("vault", "block", "week_ago", "month_ago"), hidx), ["vault", "block"], "left")
+        "vault", "crew", F.col("block").alias("_third"))
+    s = s.join(third, ["vault", "crew"], "left").withColumn(
+        "inception_block", F.when(F.col("_third") <= F.col("block"), F.col("_third")))
+    points = _harvest_points(s.select("vault", "crew", "block", "week_ago", "month_ago"), hidx)
+    s = s.join(points, ["vault", "block"], "left")
     s = s.withColumn("n_harvests", F.coalesce("n_harvests", F.lit(0)))
     for c in ["week_ago", "month_ago"]:
         hi = F.when(F.col(f"_{c}_hi") <= F.col("block"), F.col(f"_{c}_hi"))
@@ -309,32 +336,54 @@ def yield_v2(vaults: DataFrame, state: DataFrame, harvests: DataFrame, lifecycle
                     net.alias("month_ago_apy"), F.when(ok, inc).alias("inception_apy"), err.alias("error"))
 
 
-def vault_yields(v1: DataFrame, v2: DataFrame, vaults: DataFrame, lending: DataFrame | None = None) -> DataFrame:
+FEES = ["performance", "withdrawal", "management"]
+POINTS = ["week_ago_apy", "month_ago_apy", "inception_apy"]
+
+
+def _absent(columns: list[str]) -> dict[str, Column]:
+    return {c: F.lit(None).cast("double") for c in columns}
+
+
+def vault_yields(records: list[DataFrame], vaults: DataFrame) -> DataFrame:
     """One yield record per vault and day across products, with the vault's display name and product.
 
-    Lending markets report their supply rate as the net yield.
+    ``records`` are frames in the layout of ``yield_v1``; ``composite`` holds the parts of a
+    yield that is made up of several, and is null for the others.
     """
-    parts = v1.unionByName(v2)
-    if lending is not None:
-        parts = parts.unionByName(lending)
+    parts = records[0]
+    for more in records[1:]:
+        parts = parts.unionByName(more, allowMissingColumns=True)
     info = vaults.select("vault", "product", "name")
     return parts.join(info, "vault", "left").select(
         "vault", "product", "name", "block", "type", "gross_apr", "net_apy",
-        F.struct("performance", "withdrawal", "management").alias("fees"),
-        F.struct("week_ago_apy", "month_ago_apy", "inception_apy").alias("points"),
-        F.map_from_arrays(F.array(F.lit("net_apy")), F.array(F.col("net_apy"))).alias("composite"), "error",
+        F.struct(*FEES).alias("fees"),
+        F.struct(*POINTS).alias("points"), "composite", "error",
     )
 
 
-def lending_yields(lending: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Lending markets' simple yearly supply rate at each complete day, in the yield record layout."""
-    days = day_end_blocks(blocks).select("block")
-    l = lending.join(days, "block", "left_semi")
-    return l.select(F.col("vault"), "block", F.lit("ib:supply").alias("type"), F.col("supply_apy").alias("gross_apr"),
-                    F.col("supply_apy").alias("net_apy"), F.lit(None).cast("double").alias("performance"),
-                    F.lit(None).cast("double").alias("withdrawal"), F.lit(None).cast("double").alias("management"),
-                    F.lit(None).cast("double").alias("week_ago_apy"), F.lit(None).cast("double").alias("month_ago_apy"),
-                    F.lit(None).cast("double").alias("inception_apy"), F.lit(None).cast("string").alias("error"))
+def pool_records(pool_yields: DataFrame) -> DataFrame:
+    """Yields of vaults that hold pool tokens in the yield record layout, with their parts."""
+    parts = ["base_apr", "boost", "pool_apy", "rewards_apr", "keep"]
+    composite = F.create_map(*[x for p in parts for x in (F.lit(p), F.col(p))])
+    return pool_yields.withColumns({"composite": composite, "type": F.lit("pool"), **_absent(["withdrawal", *POINTS])}).drop(*parts)
+
+
+def plain_records(rates: DataFrame, rate: str, kind: str) -> DataFrame:
+    """Yields without fees or sample points, such as supply rates, in the yield record layout."""
+    return rates.select("vault", "block", F.lit(kind).alias("type"), F.col(rate).alias("gross_apr"),
+                        F.col(rate).alias("net_apy")).withColumns(
+        {**_absent(FEES + POINTS), "error": F.lit(None).cast("string")})
+
+
+def yield_leaderboard(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """v1 vaults and endorsed v2 vaults by net yield, highest first; ties by address."""
+    endorsed = registry.filter(F.col("endorsed")).select("vault", F.lit(True).alias("_endorsed"))
+    ranked = records.join(endorsed, "vault", "left").filter(
+        ((F.col("product") == "v1") | ((F.col("product") == "v2") & F.col("_endorsed")))
+        & F.col("error").isNull() & F.col("net_apy").isNotNull())
+    # One row per vault: the list is as short as the vault table.
+    position = F.row_number().over(Window.orderBy(F.desc("net_apy"), "vault"))
+    return ranked.select(position.alias("position"), "vault", "name", "type", "net_apy")
 
 
 def gauge_emissions(state: DataFrame, tokens: DataFrame, blocks: DataFrame, lp_of_gauge: DataFrame,

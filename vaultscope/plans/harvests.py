@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultscope.operators import harvests as H
+from vaultscope.operators import receipts as R
 from vaultscope.sources.tables import Ledger
 
 
@@ -35,3 +36,13 @@ def harvest_ledger(spark: SparkSession, root: str, excluded: Sequence[str] = ())
     matched = H.match_fee_transfers(L.harvests, L.transfers, L.vaults)
     mgmt = H.management_fees(L.harvests, L.vaults, L.state, L.blocks)
     return H.harvest_ledger(cand, matched, mgmt, L.harvests, L.vaults, L.state)
+
+
+def receipt_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciled profit split of the harvests of retired vaults, from their transactions' receipts."""
+    return R.receipt_ledger(Ledger(spark, root).raw("harvest_receipts"))
+
+
+def reject_report(spark: SparkSession, root: str) -> DataFrame:
+    """Harvest transactions of retired vaults still to investigate, with the reports that failed."""
+    return R.reject_report(receipt_ledger(spark, root))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultscope.operators import pools
 from vaultscope.operators import pricing as P
 from vaultscope.sources.tables import Ledger
 
@@ -43,6 +44,12 @@ def dependent_tokens(spark: SparkSession, root: str) -> DataFrame:
     return P.dependent_tokens(Ledger(spark, root).tokens)
 
 
+def pool_token_prices(spark: SparkSession, root: str) -> DataFrame:
+    """USD price of every exchange pool's share at every block."""
+    L = Ledger(spark, root)
+    return pools.pool_token_prices(L.roles, L.positions, L.tokens, L.state, L.blocks)
+
+
 def daily_price_upsert(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
     """The stored daily price table merged with today's prices: per (token, date) the highest block wins."""
     from vaultscope.operators.blocks import day_end_blocks

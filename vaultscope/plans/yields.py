@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultscope.operators import blocks as B
+from vaultscope.operators import pools as P
 from vaultscope.operators import registry as R
 from vaultscope.operators import valuation as V
 from vaultscope.operators import yields as Y
+from vaultscope.session import cut_lineage
 from vaultscope.sources.tables import Ledger
 
 
@@ -37,25 +39,60 @@ def vault_fees(spark: SparkSession, root: str) -> DataFrame:
 def yield_v1(spark: SparkSession, root: str) -> DataFrame:
     """Week, month and inception yields of v1 vaults at every complete day."""
     L = Ledger(spark, root)
-    return Y.yield_v1(L.vaults, L.state, L.blocks)
+    return Y.yield_v1(L.vaults, L.state.unionByName(L.positions), L.blocks, L.roles)
 
 
 def yield_v2(spark: SparkSession, root: str) -> DataFrame:
     """Yields of v2 vaults at every complete day, by version-appropriate method."""
     L = Ledger(spark, root)
-    life = R.strategy_lifecycle(L.strategy_events)
-    return Y.yield_v2(L.vaults, L.state, L.harvests, life, L.strategy_events, L.blocks)
+    return Y.yield_v2(L.vaults, L.state, L.harvests, L.strategy_events, L.blocks)
 
 
-def vault_yields(spark: SparkSession, root: str) -> DataFrame:
-    """One yield record per vault and day across v1, v2 and lending markets."""
+def pool_yields(spark: SparkSession, root: str) -> DataFrame:
+    """Yields of vaults that hold stable-swap pool tokens: trading fees, boosted emissions and rewards."""
     L = Ledger(spark, root)
-    life = R.strategy_lifecycle(L.strategy_events)
-    v1 = Y.yield_v1(L.vaults, L.state, L.blocks)
-    v2 = Y.yield_v2(L.vaults, L.state, L.harvests, life, L.strategy_events, L.blocks)
-    days = B.day_end_blocks(L.blocks).select("block", "ts")
-    lending = V.describe_lending(L.vaults, L.tokens, L.state, days)
-    return Y.vault_yields(v1, v2, L.vaults, Y.lending_yields(lending, L.blocks))
+    return P.pool_yields(L.vaults, L.tokens, L.state, L.positions, L.strategy_events, L.roles, L.blocks)
+
+
+def yield_locker(spark: SparkSession, root: str) -> DataFrame:
+    """Yield of the locker vaults from the weekly payouts of the vote escrow."""
+    L = Ledger(spark, root)
+    return P.yield_locker(L.vaults, L.tokens, L.state, L.positions, L.roles, L.blocks)
+
+
+def latest_day(blocks: DataFrame) -> tuple[int | None, DataFrame]:
+    """Height of the last complete day's last block, and its row of ``day_end_blocks``."""
+    days = B.day_end_blocks(blocks)
+    last = days.agg(F.max("block")).first()[0]
+    return last, blocks.filter(F.col("block") == F.lit(last)).select("block", "ts")
+
+
+def vault_yields(spark: SparkSession, root: str, latest: bool = False) -> DataFrame:
+    """One yield record per vault and complete day across all products, or of the latest such day only.
+
+    Vaults over pool tokens report the yield of the pool, lockers that of the vote escrow's
+    payouts, lending markets their supply rate and all others the growth of their share price.
+    """
+    L = Ledger(spark, root)
+    days = latest_day(L.blocks)[1] if latest else B.day_end_blocks(L.blocks).select("block", "ts")
+    days = cut_lineage(days)
+    pools = L.tokens.filter(F.col("kind") == "curve_lp").select("token")
+    plain = L.vaults.join(pools, "token", "left_anti")
+    return Y.vault_yields([
+        Y.pool_records(P.pool_yields(L.vaults, L.tokens, L.state, L.positions, L.strategy_events, L.roles, L.blocks, days)),
+        Y.yield_v1(plain, L.state.unionByName(L.positions), L.blocks, L.roles, days),
+        Y.yield_v1(L.vaults, L.state, L.blocks, L.roles, days, product="earn"),
+        Y.yield_v2(plain, L.state, L.harvests, L.strategy_events, L.blocks, days),
+        Y.plain_records(P.yield_locker(L.vaults, L.tokens, L.state, L.positions, L.roles, L.blocks, days), "apy", "locker"),
+        Y.plain_records(V.describe_lending(L.vaults, L.tokens, L.state, days), "supply_apy", "ib:supply"),
+    ], L.vaults)
+
+
+def yield_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """v1 and endorsed v2 vaults ranked by their net yield at the latest complete day."""
+    L = Ledger(spark, root)
+    listed = R.registry_vaults(L.registry_events, L.tokens, as_of=latest_day(L.blocks)[0] or 0)
+    return Y.yield_leaderboard(vault_yields(spark, root, latest=True), listed)
 
 
 def vault_catalogue(spark: SparkSession, root: str) -> DataFrame:
@@ -64,16 +101,14 @@ def vault_catalogue(spark: SparkSession, root: str) -> DataFrame:
     ``sources.sinks.write_documents`` writes the documents one folder per
     product plus the combined set.
     """
-    from pyspark.sql import functions as F
-
     L = Ledger(spark, root)
     rng = B.block_range(L.blocks)
     head = L.blocks.filter(F.col("block") == F.lit(rng[1] if rng else -1)).select("block", "ts")
     act = V.active_vaults(L.vaults, head).select("vault", "block")
     vals = V.vault_values(L.vaults, L.tokens, L.state, act).select(
         "vault", F.struct(F.col("amount").alias("total_assets"), "price", F.col("assets").alias("tvl")).alias("tvl"))
-    latest = vault_yields(spark, root).groupBy("vault").agg(
-        F.max_by(F.struct("block", "type", "gross_apr", "net_apy", "fees", "points", "error"), "block").alias("apy"))
+    latest = vault_yields(spark, root, latest=True).select(
+        "vault", F.struct("block", "type", "gross_apr", "net_apy", "fees", "points", "composite", "error").alias("apy"))
     life = R.strategy_lifecycle(L.strategy_events).filter(F.col("active"))
     strategies = life.groupBy("vault").agg(
         F.array_sort(F.collect_list(F.struct("first_block", "strategy"))).alias("strategies"))

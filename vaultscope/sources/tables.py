@@ -48,6 +48,14 @@ SCHEMAS: dict[str, str] = {
         "block bigint, log_index int, tx_hash string, tx_sender string, token string, sender string, "
         f"receiver string, value {AMOUNT}, sender_is_contract boolean"
     ),
+    "harvest_receipts": (
+        "tx_hash string, block bigint, ts timestamp, function_name string, vault string, api_version string, "
+        f"decimals int, rewards string, price_per_share {AMOUNT}, performance_bps int, management_bps int, "
+        f"reports array<struct<log_index:int,strategy:string,profit:{AMOUNT},loss:{AMOUNT},debt_payment:{AMOUNT},"
+        f"credit:{AMOUNT},debt_before:{AMOUNT},debt_after:{AMOUNT},delegated_before:{AMOUNT},delegated_after:{AMOUNT},"
+        "last_report:bigint,strategist_bps:int>>, "
+        f"transfers array<struct<log_index:int,sender:string,receiver:string,shares:{AMOUNT}>>"
+    ),
     "refund_campaigns": (
         "campaign string, vaults array<string>, fee_token string, payers array<string>, collector string, "
         "from_block bigint, to_block bigint, excluded array<string>"
