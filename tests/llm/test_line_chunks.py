@@ -39,6 +39,18 @@ def test_multi_line_passage_goes_and_short_common_lines_stay(spark):
     assert out[2].startswith("Read more") and out[3] == "Read more"
 
 
+def test_shared_runs_of_short_lines_go_whole_wherever_they_stand(spark):
+    passages = [prose(100 + s, words) for s, words in enumerate([27, 54, 63, 100, 240] * 4)]
+    passages.append(f"One\n\n{LONG}\ntwo\n \nthree")
+    own = [prose(200 + s, 45) for s in range(2 * len(passages))]
+    first = [f"{own[2 * i]}\n{p}\nend {i}" for i, p in enumerate(passages)]
+    later = [f"start {i}\n{p}\n{own[2 * i + 1]}" for i, p in enumerate(passages)]
+    out = cleaned(documents(spark, first + later))
+    n = len(passages)
+    assert [out[i] for i in range(n)] == first
+    assert [out[n + i] for i in range(n)] == [f"start {i}\n{own[2 * i + 1]}" for i in range(n)]
+
+
 def test_odd_rows_and_extra_columns(spark):
     docs = documents(spark, [(1, LONG), (1, LONG), (None, LONG), (2, None), (3, f"{LONG}\n{LONG}"), (4, f"a\n{LONG}")])
     docs = docs.selectExpr("*", "1 as hash", "2 as chunk", "3 as owner", "4 as c")
