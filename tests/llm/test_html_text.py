@@ -20,6 +20,20 @@ def test_pages_without_marked_article_are_told_by_words_and_links():
     assert html_text.main_text(page).split("\n") == [LONG, "Short one.", f"{LONG} again"]
 
 
+def test_short_article_blocks_stay_beside_links():
+    links = "".join(f'<li><a href="/{i}">Go {i}</a></li>' for i in range(4))
+    page = f"<article><h1>Title</h1><p>{LONG}</p><h2>See</h2><ul>{links}</ul><p>{LONG}</p><p>That was all.</p></article><footer><ul>{links}</ul></footer>"
+    assert html_text.main_text(page).split("\n") == ["Title", LONG, "See", "Go 0", "Go 1", "Go 2", "Go 3", LONG, "That was all."]
+    page = f"<div><p>{LONG}</p><p>With this sentence the text ends.</p></div><ul>{links}</ul>"
+    assert html_text.main_text(page).split("\n") == [LONG, "With this sentence the text ends."]
+
+
+def test_every_kind_of_block_counts_in_an_article():
+    words, shares = (0, 1, 4, 9, 17, 40, 200), (0.0, 0.3, 0.75, 1.0)
+    sides = [(w, s) for w in words for s in shares]
+    assert all(html_text.is_main((*b, *before, *after, 1)) for b in sides[4:] for before in sides for after in sides)
+
+
 def test_odd_pages(spark):
     pages = ["", None, "<", "<p", "text only, but enough words to be read as text", "<article>" * 3000 + "deep", "<!-- open", "<p a='>x</p>"]
     rows = [(i, None, p) for i, p in enumerate(pages)] + [(0, "u", "")]

@@ -46,6 +46,15 @@ LABELLED = """
 25 0.2  70 0.0   2 0.0   1  1
  6 1.0  50 0.0  40 0.0   1  1
  2 0.0   0 0.0   0 0.0   1  1
+ 8 0.0  60 0.0   1 1.0   1  1
+ 2 0.0  40 0.0   3 1.0   1  1
+ 3 0.0   0 0.0   2 1.0   1  1
+15 0.0   2 1.0   4 1.0   1  1
+ 1 1.0   1 1.0   1 1.0   1  1
+ 3 1.0  50 0.0   2 1.0   1  1
+ 2 1.0   3 0.0  60 0.0   1  1
+ 2 1.0   3 1.0  60 0.0   1  1
+15 0.9   2 1.0  20 0.9   1  1
 80 0.0   4 1.0   5 0.5   1  1
 70 0.0   5 0.0  60 0.0   0  1
 40 0.1  50 0.0  12 0.0   0  1
@@ -56,12 +65,25 @@ LABELLED = """
  2 0.0  45 0.0  65 0.0   0  1
  8 0.0   2 1.0  70 0.0   0  1
 20 0.0  45 0.0   3 1.0   0  1
+30 0.5  40 0.0  20 0.0   0  1
+ 9 0.0  60 0.0   2 1.0   0  1
+ 9 0.0   0 0.0   0 0.0   0  1
+22 0.0   1 1.0   3 0.0   0  1
+ 2 0.0   0 0.0   0 0.0   0  1
+ 3 0.0   5 0.0   4 0.0   0  1
+ 1 0.0  20 0.0  10 0.0   0  1
+ 4 0.0   3 1.0   2 0.0   0  1
+ 6 0.0  25 0.0   1 1.0   0  1
  1 1.0   1 1.0   1 1.0   0  0
  2 1.0   3 1.0  60 0.0   0  0
+ 2 1.0  40 0.0  50 0.0   0  0
+ 4 1.0   0 0.0   9 0.0   0  0
  4 0.9  80 0.0   2 1.0   0  0
  3 0.0   2 1.0   4 1.0   0  0
 15 0.8   2 1.0  20 0.9   0  0
  5 0.0   0 0.0   2 1.0   0  0
+ 1 0.0  25 0.0   2 1.0   0  0
+ 2 0.0  60 0.0   1 1.0   0  0
  1 1.0   0 0.0   1 1.0  -1  0
  7 0.0   1 1.0   9 0.0  -1  0
 30 0.0   9 0.0  60 0.0  -1  0
