@@ -28,6 +28,16 @@ def test_short_article_blocks_stay_beside_links():
     assert html_text.main_text(page).split("\n") == [LONG, "With this sentence the text ends."]
 
 
+def test_boxes_around_the_whole_page_are_no_frames():
+    article, main = (f"<{t}><p>{LONG}</p><aside><article>{LONG}</article></aside></{t}>" for t in ("article", "main"))
+    rest = f'<section class="comments"><article>{LONG}</article></section><article class="ad">{LONG}</article><div class="ads">{LONG}</div>'
+    for box in ("div class='layout with-sidebar'", "div class='page sidebar'", "form action=/", "form class=search", "header", "div id=has-menu"):
+        for inner in (article, main, f"<div>{article}</div>"):
+            assert html_text.main_text(f"<{box}><nav>Go</nav>{inner}{rest}</{box.split()[0]}>") == LONG
+    assert html_text.main_text(f"<form><nav>Go</nav><div><p>{LONG}</p></div><div class='site-footer'>{LONG}</div></form>") == LONG
+    assert html_text.main_text(f"<div><p>{LONG}</p></div><aside><article>Another text</article></aside><form>Your name</form>") == LONG
+
+
 def test_every_kind_of_block_counts_in_an_article():
     words, shares = (0, 1, 4, 9, 17, 40, 200), (0.0, 0.3, 0.75, 1.0)
     sides = [(w, s) for w in words for s in shares]

@@ -28,13 +28,24 @@ FRAME = {"nav", "aside", "footer", "form", "header", "menu", "dialog", "button"}
 MAIN = {"article", "main"}
 BOXES = FRAME | MAIN | {"div", "section", "ul", "ol", "dl", "table"}
 #: Words in the class or id of boxes that hold no article text.
-FRAME_NAME = re.compile(
-    r"(?:^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|widget"
-    r"|menu|nav\w*|breadcrumbs?|header|footer|comments?|replies|respond|disqus|related|share|sharing|social|login|search)(?=$|[\s_-])",
+COMMENT_WORD = re.compile(r"comments?|replies|respond|disqus", re.I)
+ADVERT_WORD = re.compile(r"ads?|advert\w*|sponsor\w*|promo\w*", re.I)
+FRAME_WORD = re.compile(
+    rf"{COMMENT_WORD.pattern}|{ADVERT_WORD.pattern}|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|widget"
+    r"|menu|nav\w*|breadcrumbs?|header|footer|related|share|sharing|social|login|search",
+    re.I,
+)
+#: Words that a frame's name may have besides; others, as in with-sidebar, speak of the layout around the article.
+BOX_WORD = re.compile(
+    r"site|page|main|top|bottom|left|right|primary|secondary|global|mobile|user|reader|post|article|entry|blog"
+    r"|box|bar|area|list|section|block|wrap|wrapper|container|inner|links?|items?|buttons?|form|text|slot|unit|\d*",
     re.I,
 )
 REPLY = re.compile(r"(?:^|\s)(comment|reply)(?=$|[\s_-])", re.I)  # readers' comments may be articles of their own
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# Places that are settled when the whole page is read: an article in a frame, text in a form around it, and frames
+# in which no article is the page's own.
+FRAMED, FORM, SHUT = 2, 3, -2
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "place")
 # Labelled blocks: words and link density of the block, of the one before and of the one after; where it stands
 # (1 in an article, 0 in neither, -1 in a frame such as a menu); 1 for article text.
@@ -144,18 +155,47 @@ def blocks(html: str | None) -> list[Block]:
             while boxes.pop()[0] != tag:
                 pass
     close()
-    return out
+    return _settle(out)
+
+
+def _settle(found: list[Block]) -> list[Block]:
+    """Frames and forms that stand around most of the page's text are wrappers, and what they hold is the page's own."""
+    words = dict.fromkeys((0, 1, FRAMED, FORM), 0)
+    for b in found:
+        words[b.place] = words.get(b.place, 0) + b.words
+    places = {
+        FRAMED: 1 if words[FRAMED] > words[0] + words[1] + words[FORM] else -1,
+        FORM: 0 if words[FORM] > words[0] else -1,
+        SHUT: -1,
+    }
+    for b in found:
+        b.place = places.get(b.place, b.place)
+    return found
+
+
+def _named(names: str, words: re.Pattern) -> bool:
+    """Whether a whole name is made of these and other words for frames and boxes."""
+    for name in names.split():
+        parts = re.split("[_-]+", name)
+        if any(map(words.fullmatch, parts)) and all(FRAME_WORD.fullmatch(p) or BOX_WORD.fullmatch(p) for p in parts):
+            return True
+    return False
 
 
 def _place(tag: str, attributes: str, outer: int) -> int:
-    if outer < 0:
-        return -1
-    if tag in FRAME and not (tag == "header" and outer > 0):
-        return -1
+    if outer == SHUT:
+        return SHUT
     names = " ".join(m[1].strip("\"'") for m in NAMES.finditer(attributes))
-    if (REPLY if tag in MAIN else FRAME_NAME).search(names):
-        return -1
-    return 1 if tag in MAIN else outer
+    if tag in MAIN:
+        if REPLY.search(names) or any(map(ADVERT_WORD.fullmatch, names.split())):
+            return SHUT
+        return FRAMED if tag == "article" and outer in (-1, FRAMED) else 1
+    inside, framed = outer in (1, FRAMED), _named(names, FRAME_WORD)
+    if tag == "form" and outer in (0, FORM) and not framed:
+        return FORM
+    if framed or tag in FRAME and not (tag == "header" and inside):
+        return SHUT if inside or _named(names, COMMENT_WORD) or _named(names, ADVERT_WORD) else -1
+    return outer
 
 
 def grow(rows: np.ndarray, truth: np.ndarray) -> tuple | float:
