@@ -25,6 +25,18 @@ def test_search_finds_what_scoring_every_item_finds():
             assert {i for i, _ in ix.search(terms)} == expected
 
 
+def test_items_with_one_word_changed_added_or_left_out_are_found():
+    items = [(i, f"What is {prose(i, 8 + i)}? {prose(100 + i, 3 + i % 6)}.") for i in range(30)]
+    ix = index(items)
+    for i, text in items[::4]:
+        words = text.split()
+        for at in range(len(words)):
+            for edited in ([*words[:at], "other", *words[at + 1 :]], [*words[:at], "other", *words[at:]], words[:at] + words[at + 1 :]):
+                assert i in ix.leaks(f"{prose(500, 70)} {' '.join(edited)} {prose(501, 90)}", 0.8)
+        question = text.split("?")[0]
+        assert not ix.leaks(f"{prose(500, 70)} {question}? {prose(501, 90)}", 0.8)
+
+
 def test_leaks_are_reported_and_clean_texts_are_not(spark):
     items = [(i, f"What is {prose(i, 20)}? {prose(100 + i, 8)}.") for i in range(30)] + [(98, None), (99, "too short"), (97, "")]
     leak = items[3][1].upper().replace("\n", "  ")

@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from math import log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 WORDS = re.compile(r"\w+")
 K1, B = 1.2, 0.75  # the usual BM25 constants
 BLOCK = 8  # items under one maximum
+PRESENT = 0.5  # the share of its words that a part of an edited item keeps at least
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, first_word long"
 
 
@@ -39,6 +41,26 @@ def overlap(part: list[str], passage: set[tuple[str, ...]], width: int) -> float
     return len(grams & passage) / len(grams) if grams else 1.0
 
 
+def words_in_place(question: list[str], answer: list[str], passage: list[str]) -> tuple[float, float, float]:
+    """The shares of the item's, the question's and the answer's words that stand in order where the passage is most like the item.
+
+    Each word that is changed, added or left out there counts as one that is missing.
+    """
+    item, at = [*question, *answer], np.arange(len(passage) + 1)
+    codes = {w: i for i, w in enumerate(dict.fromkeys(item))}
+    held = np.array([codes.get(w, -1) for w in passage])
+    unit = len(item) + len(passage) + 1  # a cost holds all faults in units, and those of the question besides
+    costs = np.zeros(len(passage) + 1, np.int64)  # of the item's words so far, by where they end; they may begin anywhere
+    for i, word in enumerate(item):
+        fault = unit + (i < len(question))
+        below = costs + fault
+        below[1:] = np.minimum(below[1:], costs[:-1] + fault * (held != codes[word]))
+        costs = np.minimum.accumulate(below - fault * at) + fault * at
+    faults, asked = divmod(int(costs.min()), unit)
+    share = lambda missing, words: max(0.0, 1 - missing / len(words)) if words else 1.0
+    return share(faults, item), share(asked, question), share(faults - asked, answer)
+
+
 class ItemIndex:
     """Inverted index of items; a posting holds the term's share of the item's highest BM25 score.
 
@@ -66,7 +88,7 @@ class ItemIndex:
                 rest += value / full
             self.ids.append(item_id)
             self.parts.append(tuple(map(words_of, question_and_answer(text))))
-        self.passage = 2 * longest
+        self.passage = 2 * (longest + longest // 4)  # with room for added words
         self.maxima = {w: self._blocks(p) for w, p in self.postings.items()}
 
     @staticmethod
@@ -116,8 +138,11 @@ class ItemIndex:
                     if n not in grams:
                         grams[n] = set(zip(*(passage[i:] for i in range(n))))
                 shares = [overlap(p, grams[min(self.width, len(p))], self.width) for p in (question, answer)]
-                if min(shares) >= least:
-                    found[self.ids[item]] = max(found.get(self.ids[item], (0.0,)), (score, *shares, start * half))
+                if min(shares) < least:
+                    whole, *shares = words_in_place(question, answer, passage)
+                    if whole < least or min(shares) < PRESENT:
+                        continue
+                found[self.ids[item]] = max(found.get(self.ids[item], (0.0,)), (score, *shares, start * half))
         return found
 
 
@@ -135,7 +160,9 @@ def find_leaks(
 
     Every passage of every document is a query.  An item is retrieved if the passage has
     terms worth ``threshold`` of the item's highest score, and reported if the passage then
-    holds ``least`` of the ``width``-word shingles of both its question and its answer.
+    holds ``least`` of the ``width``-word shingles of both its question and its answer, or
+    ``least`` of the item's words in order, with half of each part's: one changed word can
+    empty a short part of shingles.
     Items of fewer than ``width`` words, and null texts, are in no document.  Repeated rows
     are reported each.  Many items are searched in blocks of about ``block_chars``
     characters, the most that is sent to a task at once; term statistics are those of all items.
