@@ -71,3 +71,10 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_unnamed_and_repeated_rows_leave_one_of_each_group(spark):
+    a, b, c = (prose(s, 50) for s in (1, 2, 3))
+    docs = documents(spark, [(None, a), (None, b), (None, b), (7, c), (7, c), (8, c), (None, c), (7, prose(4, 50))])
+    kept = sorted((r.doc_id or 0, r.text) for r in simhash.drop_near_duplicates(docs).collect())
+    assert kept == sorted([(0, a), (0, b), (7, c), (7, prose(4, 50))])

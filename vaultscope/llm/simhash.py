@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultscope.llm.graph import components
-from vaultscope.session import cut_lineage
+from vaultscope.session import cut_lineage, scratch_path
 
 SLAB = 1 << 16  # shingles whose bits are counted at once
 
@@ -161,6 +161,21 @@ def near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without all but the one with the smallest doc_id of each near-duplicate group."""
-    keep = near_duplicates(docs, width, distance).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(keep, docs["doc_id"] == keep["_kept"], "left_semi")
+    """One row of each near-duplicate group, the one with the smallest doc_id.
+
+    A row with a null doc_id stays if its group has no other; of rows that repeat a doc_id,
+    one stays.  The rows are numbered and written first, so that each keeps its number.
+    """
+    path = scratch_path(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width, distance)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    keep = (
+        rows.select("_row", "doc_id")
+        .join(groups.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")), "_row")
+        .groupBy("_group")
+        .agg(first)
+        .select("first._row")
+    )
+    return rows.join(keep, "_row", "left_semi").select(*docs.columns)
