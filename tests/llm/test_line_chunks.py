@@ -51,6 +51,14 @@ def test_shared_runs_of_short_lines_go_whole_wherever_they_stand(spark):
     assert [out[n + i] for i in range(n)] == [f"start {i}\n{own[2 * i + 1]}" for i in range(n)]
 
 
+def test_passage_repeated_in_one_document_stays_once(spark):
+    passage, own = prose(300, 60), [prose(s, 45) for s in range(301, 306)]
+    docs = documents(spark, [f"{own[0]}\n{passage}\n{own[1]}\n{passage}\n{passage}\n{own[2]}", (5, f"{own[3]}\n{LONG}"), (5, f"{LONG}\n{own[4]}")])
+    out = sorted((r.doc_id, r.text) for r in line_chunks.drop_repeated_chunks(docs).collect())
+    assert out[0] == (0, f"{own[0]}\n{passage}\n{own[1]}\n{own[2]}")
+    assert sum(LONG in text for _, text in out) == 1 and all(any(o in text for _, text in out) for o in own)
+
+
 def test_odd_rows_and_extra_columns(spark):
     docs = documents(spark, [(1, LONG), (1, LONG), (None, LONG), (2, None), (3, f"{LONG}\n{LONG}"), (4, f"a\n{LONG}")])
     docs = docs.selectExpr("*", "1 as hash", "2 as chunk", "3 as owner", "4 as c")

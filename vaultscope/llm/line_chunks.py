@@ -1,4 +1,4 @@
-"""Removal of multi-line passages that other documents hold already, with DataFrame functions only."""
+"""Removal of multi-line passages that stand in the documents already, with DataFrame functions only."""
 
 from __future__ import annotations
 
@@ -116,7 +116,7 @@ def _short_chunks(text: Column, words: int) -> Column:
 
 
 def repeated_lines(docs: DataFrame, long_words: int = 25) -> DataFrame:
-    """(doc_id, text_id, spans): the (at, upto) of lines that a document with a smaller doc_id holds too.
+    """(doc_id, text_id, spans): the (at, upto) of lines that stand in an earlier document, or further up, too.
 
     These are all passages of ``long_words`` words or more, in one line or several, and
     shorter chunks of several lines.  text_id tells rows apart that share a doc_id.
@@ -125,18 +125,19 @@ def repeated_lines(docs: DataFrame, long_words: int = 25) -> DataFrame:
     runs = docs.where("doc_id is not null and text is not null").select(
         "doc_id", F.xxhash64("text").alias("text_id"), F.explode(spans).alias("s")
     ).select("doc_id", "text_id", "s.*")
-    owners = runs.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    later = runs.join(owners.drop("last"), "key").where("doc_id > owner")
+    place = F.struct("doc_id", "text_id", "at")
+    firsts = runs.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("held")).where("held > 1")
+    later = runs.join(firsts.drop("held"), "key").where(place > F.col("first"))
     return cut_lineage(later.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("at", "upto")).alias("spans")))
 
 
 def drop_repeated_chunks(docs: DataFrame, long_words: int = 25) -> DataFrame:
-    """The documents without the passages that an earlier document, by doc_id, holds too.
+    """The documents with each passage only where it stands first, by doc_id and place in the text.
 
     All columns stay; ``n_chars`` follows the text where there is one.  Rows with a null
-    text or doc_id come back as they are, as do repeated lines inside one document and
-    single short lines.  Rows that share a doc_id count as one document.  A text that
-    loses all its lines becomes empty.  An empty table gives no rows.
+    text or doc_id come back as they are, as do single short lines.  Rows that share a
+    doc_id and the text count as one, those with other texts as documents of their own.  A
+    text that loses all its lines becomes empty.  An empty table gives no rows.
     """
     gone = repeated_lines(docs, long_words).select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"), F.col("spans").alias("_gone"))
     both = docs.join(gone, (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_text"]), "left")
