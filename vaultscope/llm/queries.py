@@ -16,8 +16,10 @@ from vaultscope.llm import (
     sharding,
     simhash,
     toxicity,
+    warc,
 )
 from vaultscope.llm.common import read
+from vaultscope.session import scratch_path
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +72,9 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.assign_shards(read(spark, root, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every web page as its record reads in the archives written of them."""
+    files = warc.write_archives(read(spark, root, "pages"), scratch_path(spark, "archives"))
+    return warc.read_archives(files, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
