@@ -18,6 +18,7 @@ from vaultscope.llm import (
     toxicity,
     warc,
 )
+from vaultscope.llm.collocations import mine_collocations
 from vaultscope.llm.common import read
 from vaultscope.session import scratch_path
 
@@ -78,3 +79,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every web page as its record reads in the archives written of them."""
     files = warc.write_archives(read(spark, root, "pages"), scratch_path(spark, "archives"))
     return warc.read_archives(files, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's strongest phrases of two to five words."""
+    return mine_collocations(read(spark, root, "documents"))
