@@ -116,7 +116,7 @@ def count_phrases(ids: np.ndarray, numbers: Numbers, lang: str, length: int, fre
     return phrases, counts
 
 
-def phrase_counts(texts: DataFrame, length: int, frequent: np.ndarray | None = None, stretch: int = 4_000_000) -> DataFrame:
+def phrase_counts(texts: DataFrame, length: int, frequent: np.ndarray | None = None, stretch: int = 1_000_000) -> DataFrame:
     """(lang, phrase, f) over all ``texts`` (lang, text), counted in stretches of about so many words before they are summed."""
     table = texts.sparkSession.sparkContext.broadcast(frequent)
 
