@@ -191,6 +191,9 @@ def mine_collocations(docs: DataFrame, least: int = 100, longest: int = 5, top:
             break
     known = spark.read.schema(f"{COUNTS}, words int").parquet(path)
     phrases = known.where("words > 1")
+    # One row for each language, in a table of its own whose size Spark can see.
+    sizes = scratch_path(spark, "languages")
+    known.where("phrase = ''").select("lang", F.col("f").alias("n")).write.parquet(sizes)
 
     def part(name: str, size: str) -> DataFrame:
         return known.where("phrase <> ''").select("lang", F.col("phrase").alias(name), F.col("f").alias(size))
@@ -202,7 +205,7 @@ def mine_collocations(docs: DataFrame, least: int = 100, longest: int = 5, top:
         .withColumn("rest", F.expr("substring_index(phrase, ' ', k - words)"))
         .join(part("first", "l"), ["lang", "first"])
         .join(part("rest", "r"), ["lang", "rest"])
-        .join(known.where("phrase = ''").select("lang", F.col("f").alias("n")), "lang")
+        .join(spark.read.parquet(sizes), "lang")
         .withColumn("score", F.expr(f"cast(cast(1000 * cast(f AS decimal(19,0)) AS decimal(23,0)) * cast(n AS decimal(15,0)) AS {wide}) div (cast(l AS decimal(19,0)) * cast(r AS decimal(18,0)))"))
         .groupBy("lang", "phrase", F.col("f").alias("a"), "n")
         .agg(F.min(F.struct("score", "k", "l", "r")).alias("lowest"))
