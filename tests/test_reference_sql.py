@@ -48,6 +48,10 @@ QUERIES = {
     "describe_earn": tvl.describe_earn,
     "describe_v1": tvl.describe_v1,
     "describe_strategies": tvl.describe_strategies,
+    "debt_positions": partners.debt_positions,
+    "holder_earnings": partners.holder_earnings,
+    "tvl_changes": partners.tvl_changes,
+    "price_gaps": pricing.price_gaps,
 }
 
 

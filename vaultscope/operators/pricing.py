@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultscope.functions.addresses import lower_addr
 from vaultscope.functions.numeric import ONE_E18, scaled
-from vaultscope.operators.blocks import block_range, spine_after
+from vaultscope.operators.blocks import block_range, day_end_blocks, spine_after
 from vaultscope.operators.state import state_at
 from vaultscope.session import cut_lineage
 
@@ -175,6 +176,22 @@ def price_at_blocks(tokens: DataFrame, state: DataFrame, blocks: DataFrame) -> D
     return prices_at(tokens, state, probes)
 
 
+def price_gaps(tokens: DataFrame, transfers: DataFrame, state: DataFrame, blocks: DataFrame, stored: DataFrame) -> DataFrame:
+    """Price of every (token, block) that is needed but not stored with a price; null where it cannot be priced.
+
+    A token's price is needed at each block in which it, or a token that wraps it, is
+    transferred, and at each complete day's last block from its own first transfer on.
+    """
+    moved = cut_lineage(transfers.select("token", "block").distinct())
+    wraps = dependent_tokens(tokens).select("root", F.col("dependent").alias("token"))
+    used = moved.join(wraps, "token").select(F.col("root").alias("token"), "block")
+    first = moved.join(tokens, "token", "left_semi").groupBy("token").agg(F.min("block").alias("first_block"))
+    ends = spine_after(first, day_end_blocks(blocks).select("block"), "first_block").select("token", "block")
+    known = stored.filter(F.col("price").isNotNull()).select(lower_addr("token").alias("token"), "block")
+    needed = used.union(ends).join(known, ["token", "block"], "left_anti").distinct()
+    return prices_at(tokens, state, cut_lineage(needed))
+
+
 def classify_tokens(tokens: DataFrame, state: DataFrame, vaults: DataFrame) -> DataFrame:
     """Pricing method of every token; the first matching rule wins."""
     series = _series_presence(state)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from vaultscope.operators.blocks import month_end_blocks
+from vaultscope.operators.asof import asof_tagged
+from vaultscope.operators.blocks import day_end_blocks, month_end_blocks, spine_after
 from vaultscope.operators.state import fields_at
 
 # Escrow reads: amount still locked, vested but not yet claimed, and claimed so far.
@@ -56,8 +57,6 @@ def wallet_positions(transfers: DataFrame, treasuries: DataFrame, days: DataFram
     running sum over each (holder, token)'s complete days from its first
     transfer.  ``days`` holds ``date, block`` of complete days.
     """
-    from vaultscope.operators.blocks import spine_after
-
     holders = treasuries.select(F.col("holder")).filter(F.col("holder").isNotNull()).distinct()
     legs = transfers.select(
         "token", "block",
@@ -87,6 +86,21 @@ def asof_day(rows: DataFrame, days: DataFrame) -> DataFrame:
     return asof_join(rows, ends, [], ["date"], probe_on="block", fact_on="_end", direction="forward")
 
 
+def debt_positions(reads: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Raw debt and collateral of each treasury on each lending platform at every complete day's last block.
+
+    Days run from the pair's first read of either.  A day without a read repeats the last
+    one; a failed read gives null until the next.
+    """
+    kinds = ["debt", "collateral"]
+    facts = reads.filter(F.col("field").isin(kinds)).select(
+        F.col("contract").alias("platform"), F.col("arg").alias("treasury"), F.col("block").alias("read_at"), "field", "value")
+    pairs = facts.groupBy("platform", "treasury").agg(F.min("read_at").alias("first_read"))
+    probes = spine_after(pairs, day_end_blocks(blocks).select("date", "block"), "first_read").drop("first_read")
+    found = asof_tagged(probes, facts, ["platform", "treasury"], "field", "value", kinds, fact_on="read_at")
+    return found.select("date", "platform", "treasury", "block", *kinds)
+
+
 def treasury_positions(state: DataFrame, blocks: DataFrame, positions: DataFrame | None = None,
                        transfers: DataFrame | None = None, treasuries: DataFrame | None = None) -> DataFrame:
     """Day-end raw amounts of treasury positions: one row per position and complete day from its first read.
@@ -98,7 +112,6 @@ def treasury_positions(state: DataFrame, blocks: DataFrame, positions: DataFrame
     each treasury holds directly are added as ``wallet`` rows whose platform
     is the token.
     """
-    from vaultscope.operators.blocks import day_end_blocks, spine_after
     from vaultscope.operators.state import state_at
 
     if positions is None:

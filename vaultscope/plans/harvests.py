@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vaultscope.functions.nested import flatten_numbers
 from vaultscope.operators import harvests as H
 from vaultscope.operators import receipts as R
+from vaultscope.session import scratch_path
+from vaultscope.sources.parts import delete_rows, merge_rows, read_parts
 from vaultscope.sources.tables import Ledger
 
+LEDGER_KEY = ["tx_hash", "log_index"]
+
 
 def harvest_candidates(spark: SparkSession, root: str, excluded: Sequence[str] = ()) -> DataFrame:
     """Harvest reports to account, with the vault's API version and the calling function."""
@@ -46,3 +52,30 @@ def receipt_ledger(spark: SparkSession, root: str) -> DataFrame:
 def reject_report(spark: SparkSession, root: str) -> DataFrame:
     """Harvest transactions of retired vaults still to investigate, with the reports that failed."""
     return R.reject_report(receipt_ledger(spark, root))
+
+
+def flatten_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Every number of every harvest receipt under its dotted name, also of fields added to the receipts since."""
+    receipts = spark.read.parquet(f"{root.rstrip('/')}/harvest_receipts.parquet")
+    return flatten_numbers(receipts.dropDuplicates(["tx_hash"]), "tx_hash")
+
+
+def run_receipt_ledger(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Merge the accounted harvests of retired vaults into their stored ledger, by ranges of blocks."""
+    return merge_rows(receipt_ledger(spark, root), table, LEDGER_KEY, "block div 100000")
+
+
+def purge_rejected(ledger: DataFrame, table: str) -> list[str]:
+    """Remove from the stored ledger all harvests of every transaction that has a failed one, also those that reconciled.
+
+    Their transactions can then be read and accounted anew.  Only the parts that hold one are rewritten.
+    """
+    return delete_rows(ledger.filter(F.col("status") != "ok"), table, ["tx_hash"])
+
+
+def purged_receipt_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The stored ledger of retired vaults once the transactions with a failed harvest are taken out."""
+    table = scratch_path(spark, "receipt-ledger")
+    run_receipt_ledger(spark, root, table)
+    purge_rejected(read_parts(spark, table), table)
+    return read_parts(spark, table)

@@ -54,12 +54,13 @@ def append_snapshots(rows: DataFrame, target: str, key: str = "snapshot") -> int
     return count
 
 
-def upsert(current: DataFrame | None, updates: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Merged table: per key, the row with the highest ``order`` among stored and new rows."""
-    keys = list(keys)
-    both = updates if current is None else current.select(*updates.columns).unionByName(updates)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+def upsert(current: DataFrame | None, updates: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:
+    """Merged table: per key, the row with the highest ``order``; new rows win over stored ones of the same order."""
+    both = updates.withColumn("_new", F.lit(True))
+    if current is not None:
+        both = both.unionByName(current.select(*updates.columns).withColumn("_new", F.lit(False)))
+    w = Window.partitionBy(*keys).orderBy(*([F.col(order).desc()] if order else []), F.col("_new").desc())
+    return both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "_new")
 
 
 def insert_missing(current: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
