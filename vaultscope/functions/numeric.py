@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +54,23 @@ def version_array(col: str | Column) -> Column:
 def version_at_least(col: str | Column, version: str) -> Column:
     target = F.array(*[F.lit(int(p)) for p in version.split(".")])
     return version_array(col) >= target
+
+
+AMOUNT = "decimal(38,0)"
+
+
+def floor_share(value: str | Column, times: str | Column, by: str | Column) -> Column:
+    """``floor(value × times / by)`` exactly, for whole numbers; null if it has over 38 digits or ``by`` is not positive.
+
+    ``value`` is an amount of up to 38 digits, ``times`` and ``by`` are rates under 100,000.
+    The product may pass 38 digits, so the amount is divided in three parts of 13 digits,
+    the highest first, each with the rest of the one before.
+    """
+    digits = F.lpad(col_(value).cast(AMOUNT).cast("string"), 39, "0")
+    times, by = col_(times).cast("long"), F.when(col_(by) > 0, col_(by).cast("long"))
+    rest, total = F.lit(0).cast("long"), F.lit(0).cast(AMOUNT)
+    for start, unit in ((1, 10**26), (14, 10**13), (27, 1)):
+        part = rest * F.lit(10**13) + F.substring(digits, start, 13).cast("long") * times
+        rest, quotient = part % by, F.call_function("div", part, by)
+        total = F.try_add(total, F.try_multiply(quotient.cast("decimal(19,0)"), F.lit(Decimal(unit))))
+    return total
