@@ -26,16 +26,25 @@ def _upto(events: DataFrame, as_of: int | None) -> DataFrame:
     return events if as_of is None else events.filter(F.col("block") <= F.lit(as_of))
 
 
-def registry_vaults(registry_events: DataFrame, tokens: DataFrame, as_of: int | None = None) -> DataFrame:
-    """The v2 vault list with endorsed and experimental flags and display names."""
-    ev = _upto(registry_events, as_of).filter(F.col("event").isin(VAULT_EVENTS) & F.col("vault").isNotNull())
+def vault_positions(registry_events: DataFrame) -> DataFrame:
+    """What a vault's events so far say of it, one row per vault; also over a stream."""
+    ev = registry_events.filter(F.col("event").isin(VAULT_EVENTS) & F.col("vault").isNotNull())
     is_new = F.col("event") == "NewVault"
-    per = ev.groupBy("vault").agg(
+    return ev.groupBy("vault").agg(
         F.max_by(F.struct("registry", "token", "api_version"), _pos()).alias("latest"),
         F.min("block").alias("first_block"),
         F.max(F.when(is_new, _pos())).alias("last_new"),
         F.max(F.when(~is_new, _pos())).alias("last_exp"),
     )
+
+
+def registry_vaults(registry_events: DataFrame, tokens: DataFrame, as_of: int | None = None) -> DataFrame:
+    """The v2 vault list with endorsed and experimental flags and display names."""
+    return describe_registered(vault_positions(_upto(registry_events, as_of)), tokens)
+
+
+def describe_registered(per: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Rows of ``vault_positions`` as the vault list shows them."""
     endorsed = F.col("last_new").isNotNull()
     experimental = F.col("last_exp").isNotNull() & (F.col("last_new").isNull() | (F.col("last_exp") > F.col("last_new")))
     sym = tokens.select(F.col("token").alias("vault"), "symbol")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultscope.session import scratch_path
+from vaultscope.sources.parts import read_parts
 from vaultscope.sources.sinks import latest_version
 from vaultscope.streaming import jobs as J
 
@@ -37,18 +38,23 @@ def _latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _current(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    rows = read_parts(spark, table)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
 def stream_registry(spark: SparkSession, root: str) -> DataFrame:
     """The vault list kept current from the streamed registry events."""
     dirs = J.run_stream_registry(spark, root, scratch_path(spark, "stream-registry"))
-    return _latest(spark, dirs["table"], "vault string, registry string, token string, api_version string, "
-                   "endorsed boolean, experimental boolean, name string, first_block bigint")
+    return _current(spark, dirs["table"], "vault string, registry string, token string, api_version string, "
+                    "endorsed boolean, experimental boolean, name string, first_block bigint")
 
 
 def stream_strategies(spark: SparkSession, root: str) -> DataFrame:
     """Every vault's strategy list kept current from the streamed strategy events."""
     dirs = J.run_stream_strategies(spark, root, scratch_path(spark, "stream-strategies"))
-    return _latest(spark, dirs["table"], "vault string, strategy string, active boolean, revoked boolean, "
-                   "first_block bigint, last_block bigint")
+    return _current(spark, dirs["table"], "vault string, strategy string, active boolean, revoked boolean, "
+                    "first_block bigint, last_block bigint")
 
 
 def stream_total_tvl(spark: SparkSession, root: str) -> DataFrame:

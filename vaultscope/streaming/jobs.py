@@ -7,9 +7,11 @@ with ``foreachBatch``, writing to Parquet tables under one job folder:
   committed batch.
 - fact tables written by append are guarded by an anti-join on their keys, so
   a batch replayed after a failure adds nothing twice;
-- current-state tables (vault list, strategy list, sliding windows) are
-  rewritten as a new numbered version per batch, so a reader never sees a
-  half-written table.
+- current-state tables (vault list, settings, strategy list) are keyed aggregations
+  whose state Spark keeps; a batch rewrites only the parts of the table that
+  hold the keys it names (see ``vaultscope.sources.parts``);
+- sliding windows are rewritten as a new numbered version per batch, so a
+  reader never sees a half-written table.
 
 ``trigger`` defaults to processing everything available and stopping; pass
 e.g. ``{"processingTime": "15 seconds"}`` to keep a job running.
@@ -30,12 +32,14 @@ from vaultscope.operators import registry as R
 from vaultscope.operators import valuation as V
 from vaultscope.operators.series import series_name
 from vaultscope.operators.transfers import clean_transfers
+from vaultscope.sources.parts import merge_rows
 from vaultscope.sources.sinks import append_snapshots, latest_version, read_if_exists, write_new_version
 from vaultscope.sources.streams import read_stream
 from vaultscope.sources.tables import Ledger, clean_registry_events, clean_strategy_events
 
 BLOCK_RANGE = 100_000
 CONFIRMATIONS = 12
+STATE_PARTS = 64
 TRANSFER_KEY = ["block", "log_index"]
 
 
@@ -73,8 +77,8 @@ def _block_range(df: DataFrame) -> DataFrame:
 
 
 def _folders(base: str) -> dict[str, str]:
-    return {k: os.path.join(base, k) for k in ("checkpoint", "checkpoint_blocks", "table", "staging", "heads",
-                                                "events", "settings")}
+    return {k: os.path.join(base, k) for k in ("checkpoint", "checkpoint_blocks", "checkpoint_settings", "table",
+                                                "staging", "heads", "settings")}
 
 
 # Transfers --------------------------------------------------------------------------------------------------------
@@ -138,38 +142,40 @@ def run_stream_confirmed_transfers(spark: SparkSession, root: str, base: str, de
 # Registry and strategies -------------------------------------------------------------------------------------------
 
 
-def _event_replay(spark: SparkSession, root: str, base: str, table: str, clean: Callable[[DataFrame], DataFrame],
-                  outputs: Callable[[DataFrame], dict[str, DataFrame]], trigger: dict | None) -> dict[str, str]:
-    """Keep replayed results current: events are stored once, results recomputed from them per batch.
+def _keep_current(state: DataFrame, checkpoint: str, table: str, keys: list[str], trigger: dict | None,
+                  describe: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> StreamingQuery:
+    """Keep a stored table equal to a streamed aggregation by ``keys``.
 
-    Results depend only on the (block, log_index) order of the stored events,
-    never on their arrival order.
+    The stream's state holds one row for each key, so events may arrive in any order and more
+    than once.  A batch brings the rows of the keys that it names, and only the parts of
+    the table that hold these are rewritten.
     """
-    f = _folders(base)
-    out_dirs = {name: os.path.join(base, name) for name in ("table", "settings")}
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_new(clean(batch).dropDuplicates(TRANSFER_KEY), f["events"], TRANSFER_KEY)
-        events = spark.read.parquet(f["events"])
-        for name, df in outputs(events).items():
-            write_new_version(df, out_dirs[name], batch_id + 1)
+    def handle(batch: DataFrame, _: int) -> None:
+        merge_rows(describe(batch), table, keys, f"pmod(xxhash64({keys[0]}), {STATE_PARTS})")
 
-    _run(read_stream(spark, root, table), f["checkpoint"], handle, trigger)
-    return out_dirs
+    return _start(state, checkpoint, handle, trigger, "update")
 
 
 def run_stream_registry(spark: SparkSession, root: str, base: str, trigger: dict | None = None) -> dict[str, str]:
     """The vault list (``table``) and registry settings (``settings``), current after every batch."""
-    tokens = Ledger(spark, root).tokens
-    return _event_replay(spark, root, base, "registry_events", clean_registry_events,
-                         lambda ev: {"table": R.registry_vaults(ev, tokens), "settings": R.registry_settings(ev)},
-                         trigger)
+    f = _folders(base)
+    events = clean_registry_events(read_stream(spark, root, "registry_events"))
+    running = [
+        _keep_current(R.vault_positions(events), f["checkpoint"], f["table"], ["vault"], trigger,
+                      lambda rows: R.describe_registered(rows, Ledger(spark, root).tokens)),
+        _keep_current(R.registry_settings(events), f["checkpoint_settings"], f["settings"], ["key", "kind"], trigger)]
+    for query in running:
+        query.awaitTermination()
+    return {name: f[name] for name in ("table", "settings")}
 
 
 def run_stream_strategies(spark: SparkSession, root: str, base: str, trigger: dict | None = None) -> dict[str, str]:
     """Every vault's strategy list (``table``), current after every batch."""
-    return _event_replay(spark, root, base, "strategy_events", clean_strategy_events,
-                         lambda ev: {"table": R.strategy_lifecycle(ev)}, trigger)
+    f = _folders(base)
+    events = clean_strategy_events(read_stream(spark, root, "strategy_events"))
+    _keep_current(R.strategy_lifecycle(events), f["checkpoint"], f["table"], ["vault", "strategy"], trigger).awaitTermination()
+    return {"table": f["table"]}
 
 
 # Value locked ------------------------------------------------------------------------------------------------------
