@@ -40,7 +40,7 @@ def test_samples_cover_every_product_once(spark, data_root, tmp_path):
     table = jobs.run_live_metrics_export(spark, root, str(tmp_path / "job"))
     samples = spark.read.parquet(table)
     kinds = {(r.metric, r.version) for r in samples.selectExpr("metric", "labels.version").distinct().collect()}
-    assert kinds == {("vault_param", "v2"), ("vault_param", "v1"), ("earn_param", "earn"), ("lending_param", "ib"), ("strategy_param", "v2")}
+    assert kinds == {("vault_param", "v2"), ("vault_param", "v1"), ("vault_param", "special"), ("earn_param", "earn"), ("lending_param", "ib"), ("strategy_param", "v2")}
     assert samples.selectExpr("metric", "map_entries(labels) as labels", "ts").distinct().count() == samples.count()
 
 

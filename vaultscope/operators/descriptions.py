@@ -11,7 +11,7 @@ from vaultscope.operators.blocks import spine_after
 from vaultscope.operators.pricing import prices_at
 from vaultscope.operators.registry import strategy_actions
 from vaultscope.operators.state import fields_at, state_at
-from vaultscope.operators.valuation import active_vaults
+from vaultscope.operators.valuation import active_vaults, vault_values
 
 SCALED_STRATEGY_FIELDS = ["totalDebt", "estimatedTotalAssets"]
 
@@ -71,6 +71,13 @@ def describe_v1(vaults: DataFrame, tokens: DataFrame, state: DataFrame, position
     )
 
 
+def describe_locked(vaults: DataFrame, tokens: DataFrame, state: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Tokens locked in the escrow of each special vault, their price and value."""
+    active = _active(vaults, "special", blocks).select("vault", "block")
+    return vault_values(vaults, tokens, state, active).select(
+        "vault", "block", F.col("amount").alias("total_supply"), F.col("price").alias("token_price"), F.col("assets").alias("tvl"))
+
+
 def active_spans(strategy_events: DataFrame) -> DataFrame:
     """When each vault's strategies were active: ``vault, strategy, since, until`` (null while it lasts)."""
     ends = strategy_actions(strategy_events).groupBy("vault", "strategy", "block").agg(

@@ -154,7 +154,9 @@ def harvest_ledger(candidates: DataFrame, matched: DataFrame, mgmt: DataFrame, h
 
     The governance fee is computed as the management fee plus the gain times
     the vault's performance rate (read at the block before the harvest); from
-    API version 0.3.5 the fees are capped at the gain, at governance's expense.
+    API version 0.3.5 the fees are capped at the gain, at governance's expense,
+    which gets nothing if the strategist's fee takes all.  That fee follows the
+    strategy's rate; a strategy that tells none was owed what it was paid.
     It is reconciled with the fee shares observed in the transaction, valued at
     the share price of the block before: ``ratio = computed / observed`` passes
     within ``tolerance`` (both zero gives 1, only observed zero fails).
@@ -170,6 +172,7 @@ def harvest_ledger(candidates: DataFrame, matched: DataFrame, mgmt: DataFrame, h
     c = c.join(vaults.select("vault", "decimals"), "vault", "left")
     c = fields_at(state, c.withColumnRenamed("block", "_hb").withColumn("block", F.col("_hb") - 1), "vault",
                   ["pricePerShare", "performanceFee"], names=["_pps", "_perf"])
+    c = fields_at(state, c, "strategy", ["performanceFee"], names=["_own"])
     c = c.drop("block").withColumnRenamed("_hb", "block")
     pps = scaled("_pps", "decimals")
     gain = scaled("profit", "decimals")
@@ -177,7 +180,8 @@ def harvest_ledger(candidates: DataFrame, matched: DataFrame, mgmt: DataFrame, h
         "block", "log_index", "tx_hash", "vault", "strategy", "api_version", gain.alias("profit"),
         scaled("loss", "decimals").alias("loss"), "management_fee",
         (scaled("governance_shares", "decimals") * pps).alias("observed_governance"),
-        (scaled("strategist_shares", "decimals") * pps).alias("strategist_fee"),
+        F.coalesce(gain * F.col("_own").cast("double") / F.lit(10_000.0),
+                   scaled("strategist_shares", "decimals") * pps).alias("strategist_fee"),
         (F.coalesce(F.col("management_fee"), F.lit(0.0))
          + gain * F.col("_perf").cast("double") / F.lit(10_000.0)).alias("_gov"),
         F.coalesce(F.col("status"), F.lit("none")).alias("_match"), F.col("_pps").isNull().alias("_nopps"),
@@ -185,8 +189,8 @@ def harvest_ledger(candidates: DataFrame, matched: DataFrame, mgmt: DataFrame, h
         F.col("tx_index").isNull().alias("_notx"),
     )
     capped = F.coalesce(_version_in("0.3.5", None), F.lit(False))
-    over = F.col("_gov") + F.coalesce(F.col("strategist_fee"), F.lit(0.0)) - F.col("profit")
-    gov = F.when(capped & (over > 0), F.col("_gov") - over).otherwise(F.col("_gov"))
+    left = F.greatest(F.col("profit") - F.coalesce(F.col("strategist_fee"), F.lit(0.0)), F.lit(0.0))
+    gov = F.when(capped, F.least(F.col("_gov"), left)).otherwise(F.col("_gov"))
     c = c.withColumn("governance_fee", gov)
     obs = F.col("observed_governance")
     ratio = (F.when((F.col("governance_fee") == 0) & (obs == 0), F.lit(1.0))

@@ -228,7 +228,7 @@ def oracle_prices(tokens: DataFrame, state: DataFrame, blocks: DataFrame) -> Dat
     probes = spine_after(dim, blocks.select("block"), "_s").select(
         "token", F.col("feed").alias("contract"), F.lit("latestAnswer").alias("field"), F.lit("").alias("arg"), "block"
     )
-    return state_at(state, probes).select(
+    return state_at(state.filter(F.col("field") == "latestAnswer"), probes).select(
         "token", "block", (F.col("value").cast("double") / F.lit(10.0 ** ORACLE_DECIMALS)).alias("price")
     )
 
@@ -237,7 +237,8 @@ def router_prices(state: DataFrame, blocks: DataFrame) -> DataFrame:
     """Every router quote series at every block from its first read, with the preferred venue."""
     from vaultscope.operators.state import series_first_blocks
 
-    series = series_first_blocks(state.filter(F.col("field") == "getAmountsOut"))
+    state = state.filter(F.col("field") == "getAmountsOut")
+    series = series_first_blocks(state)
     probes = spine_after(series, blocks.select("block"), "first_block").select("contract", "field", "arg", "block")
     q = state_at(state, probes).select(
         F.col("arg").alias("token"), F.col("contract").alias("venue"), "block",

@@ -62,7 +62,8 @@ def vault_values(vaults: DataFrame, tokens: DataFrame, state: DataFrame, probes:
     reads = amount_reads(vaults, state, locker_own_supply)
     v = vaults.select("vault", "product", "name", "decimals", "price_token")
     probed = probes.select("vault", "block").join(v, "vault").join(reads, "vault", "left")
-    raw = state_at(state, probed.filter(F.col("field").isNotNull())).select("vault", "block", F.col("value").alias("raw"))
+    amounts = state.filter(F.col("field").isin("balanceOf", "totalSupply", *AMOUNT_FIELD.values()))
+    raw = state_at(amounts, probed.filter(F.col("field").isNotNull())).select("vault", "block", F.col("value").alias("raw"))
     withraw = probed.select("vault", "block", "product", "name", "decimals", "price_token").join(
         raw, ["vault", "block"], "left"
     )

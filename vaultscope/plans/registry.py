@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultscope.operators import registry as R
+from vaultscope.sources.parts import merge_rows, read_parts
+from vaultscope.sources.sinks import write_document
 from vaultscope.sources.tables import Ledger
 
 
@@ -52,3 +55,31 @@ def token_list(spark: SparkSession, root: str) -> DataFrame:
     """Public token list of vault share tokens, ordered by creation."""
     L = Ledger(spark, root)
     return R.token_list(L.vaults, L.tokens, R.registry_vaults(L.registry_events, L.tokens))
+
+
+def run_label_transactions(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Store names for the unlabelled transactions, by the first byte of their hash; labels known from the start are not touched."""
+    return merge_rows(label_transactions(spark, root), table, ["tx_hash"], "conv(substr(tx_hash, 3, 2), 16, 10)")
+
+
+def run_backfill_versions(spark: SparkSession, root: str, table: str) -> None:
+    """Store every vault's API version; a version once stored stays."""
+    rows, stored = backfill_versions(spark, root), read_parts(spark, table)
+    if stored is not None:
+        known = stored.filter(F.col("source") != "none").select("vault")
+        rows = rows.join(known, "vault", "left_anti")
+    merge_rows(rows, table, ["vault"], "0")
+
+
+def run_new_strategy_pairs(spark: SparkSession, root: str, table: str) -> None:
+    """Store pairs not yet in the table under new ids; stored ids stay."""
+    merge_rows(new_strategy_pairs(spark, root, read_parts(spark, table)), table, ["vault", "strategy"], "0")
+
+
+def run_token_list(spark: SparkSession, root: str, path: str, name: str = "vault tokens") -> None:
+    """Write the token list as one JSON document; tokens with an error are left out of it."""
+    rows = token_list(spark, root)
+    entry = F.struct("position", F.col("token").alias("address"), "symbol", "name", "decimals")
+    write_document(rows.agg(
+        F.lit(name).alias("name"), F.max("list_version").alias("version"),
+        F.array_sort(F.collect_list(F.when(F.col("error").isNull(), entry))).alias("tokens")), path)

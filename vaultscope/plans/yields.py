@@ -11,6 +11,7 @@ from vaultscope.operators import registry as R
 from vaultscope.operators import valuation as V
 from vaultscope.operators import yields as Y
 from vaultscope.session import cut_lineage
+from vaultscope.sources.sinks import write_documents
 from vaultscope.sources.tables import Ledger
 
 
@@ -98,8 +99,7 @@ def yield_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 def vault_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per vault: token, value locked at the head block, latest yield and fees, strategies.
 
-    ``sources.sinks.write_documents`` writes the documents one folder per
-    product plus the combined set.
+    ``run_vault_catalogue`` writes the documents and the combined set.
     """
     L = Ledger(spark, root)
     rng = B.block_range(L.blocks)
@@ -121,6 +121,11 @@ def vault_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return doc.select("vault", "product", F.to_json(body, {"ignoreNullFields": "false"}).alias("document"))
 
 
+def run_vault_catalogue(spark: SparkSession, root: str, path: str) -> None:
+    """Write each vault's document and one list of all into the new folder ``path``."""
+    write_documents(cut_lineage(vault_catalogue(spark, root)), path, "vault", "document")
+
+
 def gauge_emissions(spark: SparkSession, root: str) -> DataFrame:
     """Yearly reward rate and yield that each gauge pays per staked dollar."""
     L = Ledger(spark, root)

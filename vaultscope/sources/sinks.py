@@ -104,9 +104,17 @@ def write_reports(df: DataFrame, path: str, by: str, order: Sequence[str]) -> No
     df.orderBy(*order).coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(path, "all"))
 
 
-def write_documents(df: DataFrame, path: str, key: str | None = None) -> None:
-    """JSON documents, one folder per ``key`` value when given; nulls are written out."""
-    w = df.write.mode("overwrite").option("ignoreNullFields", "false")
-    if key:
-        w = w.partitionBy(key)
-    w.json(path)
+def write_document(body: DataFrame, path: str) -> None:
+    """Write a table of one row as one JSON document in the new folder ``path``; nulls are written out."""
+    whole = F.to_json(F.struct(*body.columns), {"ignoreNullFields": "false"})
+    body.select(whole).coalesce(1).write.text(path)
+
+
+def write_documents(documents: DataFrame, path: str, key: str, document: str) -> None:
+    """Write each row's JSON as a file of its own, ``path/each/<key>=...``, and all of them as one list, ``path/all``.
+
+    For sets of documents that a reader takes whole, such as one for each vault.
+    """
+    documents.select(key, document).repartition(key).write.partitionBy(key).option("maxRecordsPerFile", 1).text(f"{path}/each")
+    listed = F.concat(F.lit("["), F.array_join(F.array_sort(F.collect_list(document)), ","), F.lit("]"))
+    documents.agg(listed).coalesce(1).write.text(f"{path}/all")

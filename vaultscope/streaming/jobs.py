@@ -293,6 +293,7 @@ def run_live_metrics_export(spark: SparkSession, root: str, base: str, trigger:
             (V.describe_lending(L.vaults, L.tokens, L.state, fresh), "lending_param", "ib"),
             (D.describe_earn(L.vaults, L.tokens, L.state, fresh), "earn_param", "earn"),
             (D.describe_v1(L.vaults, L.tokens, L.state, L.positions, L.roles, fresh), "vault_param", "v1"),
+            (D.describe_locked(L.vaults, L.tokens, L.state, fresh), "vault_param", "special"),
         ):
             samples = samples.unionByName(vault_samples(described, L.vaults, fresh, metric, version))
         strategies = D.describe_strategies(L.vaults, L.state, L.strategy_events, fresh)
