@@ -37,6 +37,12 @@ def test_items_with_one_word_changed_added_or_left_out_are_found():
         assert not ix.leaks(f"{prose(500, 70)} {question}? {prose(501, 90)}", 0.8)
 
 
+def test_items_of_few_words_are_found_whole():
+    short = index([(1, "Seven blue stones?"), (2, "stones"), (3, "...")])
+    assert set(short.leaks("the SEVEN blue, stones fell", 0.8)) == {1, 2}
+    assert set(short.leaks("seven stones", 0.8)) == {2} and not short.leaks("seven blue", 0.8)
+
+
 def test_leaks_are_reported_and_clean_texts_are_not(spark):
     items = [(i, f"What is {prose(i, 20)}? {prose(100 + i, 8)}.") for i in range(30)] + [(98, None), (99, "too short"), (97, "")]
     leak = items[3][1].upper().replace("\n", "  ")

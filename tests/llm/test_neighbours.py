@@ -38,6 +38,14 @@ def test_neighbours_equal_brute_force(spark):
             assert np.allclose([s for *_, s in found[q]], [d for d, _ in near], rtol=1e-12)
 
 
+def test_repeated_rows_take_no_places(spark):
+    pick = np.random.default_rng(3)
+    rows = list(enumerate(pick.normal(size=(60, 5)).tolist()))
+    table = spark.createDataFrame(rows * 3, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest_neighbours(table, 10, 10, window=4).collect()}
+    assert found == {(q, n): i for q, near in plain(rows, 10, 10).items() for n, (_, i) in enumerate(near, 1)}
+
+
 def test_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r)[:3] for r in neighbours.nearest_neighbours(table).collect()] == [(0, 1, 3)]

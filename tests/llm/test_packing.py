@@ -22,6 +22,16 @@ def test_ids_of_words_are_the_ids_of_the_text(tokenizer):
         assert np.frombuffer(packing.encode(text, words, 1), "<u4").tolist() == ids
 
 
+def test_combining_marks_join_their_letters(tokenizer):
+    pick, words = np.random.default_rng(4), packing.WordIds(tokenizer)
+    letters = [chr(c) for c in (*range(65, 91), *range(97, 123), 32, 46, 0xC5, 0x1F0)]
+    marks = [chr(c) for c in range(0x300, 0x370)]
+    for _ in range(3000):
+        text = "".join(pick.choice(letters if pick.random() < 0.6 else marks) for _ in range(12))
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        assert np.frombuffer(packing.encode(text, words, 1), "<u4").tolist() == ids, ascii(text)
+
+
 def test_sequences_hold_every_piece_without_gaps(spark, tokenizer):
     texts = [prose(s, 5 + 7 * s) for s in range(90)] + ["same words here"] * 70 + [None, "", prose(4, 3000)]
     capacity = 256

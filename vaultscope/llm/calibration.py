@@ -29,3 +29,8 @@ def best_threshold(score: np.ndarray, y: np.ndarray, weight: np.ndarray) -> floa
     f1[:-1][score[:-1] == score[1:]] = -1  # equal scores can't be parted
     best = int(f1.argmax())
     return float((score[best] + score[min(best + 1, len(y) - 1)]) / 2)
+
+
+def drawn(own: float, texts: int, common: float, trust: int = 30) -> float:
+    """A group's threshold drawn towards the common one: halfway at ``trust`` texts, less the more it has."""
+    return (texts * own + trust * common) / (texts + trust)

@@ -72,10 +72,13 @@ class ItemIndex:
         self.ids, self.parts = [], []
         self.postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         self.pivots: set[str] = set()
+        self.short: dict[str, list[tuple[list[str], int]]] = defaultdict(list)  # by first word
         longest = 0
         for item_id, text in sorted(items):
             words = words_of(text)
             if len(words) < width:
+                if words:
+                    self.short[words[0]].append((words, item_id))
                 continue
             longest = max(longest, len(words))
             norm = K1 * (1 - B + B * len(words) / mean)
@@ -143,6 +146,10 @@ class ItemIndex:
                     if whole < least or min(shares) < PRESENT:
                         continue
                 found[self.ids[item]] = max(found.get(self.ids[item], (0.0,)), (score, *shares, start * half))
+        for at, word in enumerate(words) if self.short else ():
+            for item, item_id in self.short.get(word, ()):
+                if words[at : at + len(item)] == item:
+                    found.setdefault(item_id, (1.0, 1.0, 1.0, at))
         return found
 
 
@@ -163,7 +170,8 @@ def find_leaks(
     holds ``least`` of the ``width``-word shingles of both its question and its answer, or
     ``least`` of the item's words in order, with half of each part's: one changed word can
     empty a short part of shingles.
-    Items of fewer than ``width`` words, and null texts, are in no document.  Repeated rows
+    Items of fewer than ``width`` words are found where all their words stand in a row; items
+    without words, and null texts, are in no document.  Repeated rows
     are reported each.  Many items are searched in blocks of about ``block_chars``
     characters, the most that is sent to a task at once; term statistics are those of all items.
     """

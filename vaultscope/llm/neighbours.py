@@ -138,7 +138,7 @@ def nearest_neighbours(
         F.col("vec_id").isNotNull()
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0)
-    )
+    ).dropDuplicates(["vec_id", "vector"])
     sizes = rows.groupBy(size.alias("n")).count().orderBy(F.desc("count"), "n").first()
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

@@ -19,6 +19,7 @@ from vaultscope.session import cut_lineage
 
 BYTES = ByteLevel(add_prefix_space=False, use_regex=False)  # spells bytes as the vocabulary does
 LATIN_END = "\u0250"
+MARKS = (b"\xcc", b"\xcd")  # first bytes of the combining marks U+0300 to U+036F
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -56,9 +57,14 @@ def encode(text: str | None, words: WordIds, end_id: int) -> bytes:
     """A text's token ids with ``end_id`` behind them.
 
     The tokenizer ignores case, drops white space and never joins what it separates, so a
-    text's ids are those of its words one after the other.
+    text's ids are those of its words one after the other.  It joins letters with combining
+    marks before it ignores case, and some letters have such a form in one case only, so
+    texts with marks keep theirs.
     """
-    known = map(words.__getitem__, (text or "").encode().lower().replace(b"\n", b" ").split(b" "))
+    data = (text or "").encode()
+    if not any(lead in data for lead in MARKS):
+        data = data.lower()
+    known = map(words.__getitem__, data.replace(b"\n", b" ").split(b" "))
     return b"".join(known) + end_id.to_bytes(4, "little")
 
 
