@@ -106,3 +106,20 @@ def test_ledger_reconciles_governance_fee(spark, vaults):
     assert out[21]["status"] == "rejected" and out[21]["reason"] == "governance fee does not reconcile"
     assert out[22]["status"] == "ok" and out[22]["ratio"] == pytest.approx(1000 / 1005)
     assert out[23]["status"] == "quarantined" and out[23]["reason"] == "performance rate read failed"
+
+
+def test_governance_fee_is_never_negative(spark, vaults):
+    dec = "decimal(38,0)"
+    candidates = spark.createDataFrame([(b, 1, TX1, 0, VAULT, STRAT, "0.3.5", "harvest") for b in (20, 30)],
+                                       "block bigint, log_index int, tx_hash string, tx_index int, vault string, strategy string, "
+                                       "api_version string, function_name string")
+    harvests = spark.createDataFrame([(b, 1, Decimal(100), *[Decimal(0)] * 3) for b in (20, 30)],
+                                     f"block bigint, log_index int, profit {dec}, loss {dec}, debt_payment {dec}, debt_outstanding {dec}")
+    matched = spark.createDataFrame([(b, 1, VAULT, Decimal(0), Decimal(130), "ok") for b in (20, 30)],
+                                    f"block bigint, log_index int, vault string, governance_shares {dec}, strategist_shares {dec}, status string")
+    fees = spark.createDataFrame([(b, 1, 95.0) for b in (20, 30)], "block bigint, log_index int, management_fee double")
+    state = spark.createDataFrame([(VAULT, "pricePerShare", "", 1, Decimal(1)), (VAULT, "performanceFee", "", 1, Decimal(1000)),
+                                   (STRAT, "performanceFee", "", 25, Decimal(1000))],
+                                  f"contract string, field string, arg string, block bigint, value {dec}")
+    found = {r.block: (r.governance_fee, r.strategist_fee) for r in H.harvest_ledger(candidates, matched, fees, harvests, vaults, state).collect()}
+    assert found == {20: (0.0, 130.0), 30: (90.0, 10.0)}  # paid more than the profit; then a rate of its own

@@ -43,13 +43,11 @@ def test_filled_price_history_lacks_only_what_has_no_price(spark, small, tmp_pat
     assert first.count() > unpriced.count() > 0 and rows(second) == rows(unpriced)
 
 
-def test_a_rejected_transaction_takes_its_good_harvests_along(spark, small, tmp_path):
-    table = str(tmp_path / "ledger")
-    harvests.run_receipt_ledger(spark, small, table)
+def test_a_rejected_transaction_takes_its_good_harvests_along(spark, tmp_path):
     made = spark.createDataFrame([("t1", 1, 5, "ok"), ("t1", 2, 5, "rejected"), ("t2", 1, 100_005, "ok")],
                                  "tx_hash string, log_index int, block bigint, status string")
     table = str(tmp_path / "made")
-    harvests.merge_rows(made, table, harvests.LEDGER_KEY, "block div 100000")
+    parts.merge_rows(made, table, harvests.LEDGER_KEY, "block div 100000")
     before = stored_parts(spark, table)[1]
     assert harvests.purge_rejected(made, table) == ["0"]
     assert [r.tx_hash for r in read_parts(spark, table).collect()] == ["t2"] and stored_parts(spark, table)[1]["1"] == before["1"]

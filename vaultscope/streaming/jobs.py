@@ -32,6 +32,7 @@ from vaultscope.operators import registry as R
 from vaultscope.operators import valuation as V
 from vaultscope.operators.series import series_name
 from vaultscope.operators.transfers import clean_transfers
+from vaultscope.session import cut_lineage
 from vaultscope.sources.parts import merge_rows
 from vaultscope.sources.sinks import append_snapshots, latest_version, read_if_exists, write_new_version
 from vaultscope.sources.streams import read_stream
@@ -288,16 +289,17 @@ def run_live_metrics_export(spark: SparkSession, root: str, base: str, trigger:
         ready = ready.cache()
         fresh = ready if stored is None else ready.join(stored.select("ts").distinct(), "ts", "left_anti")
         v2 = V.describe_v2_vaults(L.vaults, L.tokens, L.state, fresh, reg)
-        samples = v2_samples(v2, L.vaults, reg, fresh)
+        # Each product's samples are written apart, as one plan over all of them would be very large.
+        samples = cut_lineage(v2_samples(v2, L.vaults, reg, fresh))
         for described, metric, version in (
             (V.describe_lending(L.vaults, L.tokens, L.state, fresh), "lending_param", "ib"),
             (D.describe_earn(L.vaults, L.tokens, L.state, fresh), "earn_param", "earn"),
             (D.describe_v1(L.vaults, L.tokens, L.state, L.positions, L.roles, fresh), "vault_param", "v1"),
             (D.describe_locked(L.vaults, L.tokens, L.state, fresh), "vault_param", "special"),
         ):
-            samples = samples.unionByName(vault_samples(described, L.vaults, fresh, metric, version))
+            samples = samples.unionByName(cut_lineage(vault_samples(described, L.vaults, fresh, metric, version)))
         strategies = D.describe_strategies(L.vaults, L.state, L.strategy_events, fresh)
-        samples = samples.unionByName(strategy_samples(strategies, L.vaults, fresh))
+        samples = samples.unionByName(cut_lineage(strategy_samples(strategies, L.vaults, fresh)))
         samples.write.mode("append").parquet(f["table"])
         ready.select("block").write.mode("append").parquet(f["heads"])
         ready.unpersist()
