@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultscope.functions.addresses import ZERO
-from vaultscope.functions.numeric import SECONDS_PER_JULIAN_YEAR, scaled, version_array
+from vaultscope.functions.numeric import SECONDS_PER_JULIAN_YEAR, scaled, version_array, version_at_least
+from vaultscope.operators.asof import asof_tagged
 from vaultscope.operators.registry import NON_HARVEST_FUNCTIONS
 from vaultscope.operators.state import fields_at
 
@@ -209,3 +210,42 @@ def harvest_ledger(candidates: DataFrame, matched: DataFrame, mgmt: DataFrame, h
     return c.select("block", "log_index", "tx_hash", "vault", "strategy", "api_version", "profit", "loss",
                     "management_fee", "governance_fee", "observed_governance", "ratio", "strategist_fee",
                     depositors.alias("depositor_gain"), status.alias("status"), reason.alias("reason"))
+
+
+# From this API version on, vaults tell how much more a strategy may borrow.
+CREDIT_FROM_VERSION = "0.3.2"
+
+
+def available_credit(harvests: DataFrame, vaults: DataFrame, state: DataFrame) -> DataFrame:
+    """What each harvest's strategy could still borrow from its vault at the end of the block before.
+
+    A strategy may owe its ``debtRatio`` of the vault's total assets, a vault the sum of its
+    strategies' ratios.  Credit is 0 once either is reached, else the least of the strategy's headroom, the vault's
+    limit, its debt and its idle assets.  A strategy's ``minDebtPerHarvest`` and ``maxDebtPerHarvest``
+    bound it where they are read.  Null for older vaults and where a needed read is missing.
+    """
+    known = vaults.filter(F.col("product") == "v2").select("vault", "decimals", "api_version")
+    h = harvests.select(F.col("block").alias("_hb"), "log_index", "vault", "strategy", (F.col("block") - 1).alias("block")).join(
+        known, "vault")
+    vault = fields_at(state, h, "vault", ["totalAssets", "totalDebt"], names=["assets", "vault_debt"])
+    own = fields_at(state, vault, "strategy", ["totalDebt"], names=["debt"])
+    terms = state.filter(F.col("field").isin("debtRatio", "minDebtPerHarvest", "maxDebtPerHarvest") & (F.col("arg") != "")).select(
+        F.col("contract").alias("vault"), F.col("arg").alias("strategy"), F.col("block").alias("_sb"), "field", "value")
+    own = asof_tagged(own, terms, ["vault", "strategy"], "field", "value", ["debtRatio", "minDebtPerHarvest", "maxDebtPerHarvest"],
+                      names=["ratio", "least", "most"], fact_on="_sb")
+
+    # The vault's ratio: those of all its strategies at the same block.
+    ratios = terms.filter(F.col("field") == "debtRatio")
+    probes = h.select("vault", "block").distinct().join(ratios.select("vault", "strategy").distinct(), "vault")
+    shared = asof_tagged(probes, ratios, ["vault", "strategy"], "field", "value", ["debtRatio"], names=["r"], fact_on="_sb").groupBy(
+        "vault", "block").agg(F.sum("r").alias("vault_ratio"))
+    own = own.join(shared, ["vault", "block"], "left")
+
+    assets, vault_debt, debt, least, most = (scaled(c, "decimals") for c in ["assets", "vault_debt", "debt", "least", "most"])
+    limit, vault_limit = (assets * F.col(c).cast("double") / F.lit(10_000.0) for c in ["ratio", "vault_ratio"])
+    free = F.least(limit - debt, vault_limit, vault_debt, assets - vault_debt)
+    credit = (F.when((limit <= debt) | (vault_limit <= vault_debt) | (free < F.coalesce(least, F.lit(0.0))), F.lit(0.0))
+              .otherwise(F.least(free, most)))
+    needed = F.array("assets", "vault_debt", "debt", "ratio")
+    told = version_at_least("api_version", CREDIT_FROM_VERSION) & ~F.exists(needed, lambda x: x.isNull())
+    return own.select(F.col("_hb").alias("block"), "log_index", "vault", "strategy", F.when(told, credit).alias("available_credit"))

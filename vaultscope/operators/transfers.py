@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultscope.functions.addresses import is_address, lower_addr
-from vaultscope.operators.asof import asof_join, running_sum
+from vaultscope.operators.asof import running_sum
 
 TRANSFER_COLUMNS = ["block", "log_index", "tx_hash", "token", "sender", "receiver", "value"]
 
@@ -67,6 +67,17 @@ def transfers_in_range(transfers: DataFrame, tokens=None, senders=None, receiver
     return transfers.filter(cond).select(*TRANSFER_COLUMNS)
 
 
+def _legs(transfers: DataFrame) -> DataFrame:
+    """What each transfer takes from its sender and gives to its receiver."""
+    return transfers.select(
+        "token", "block",
+        F.explode(F.array(
+            F.struct(F.col("sender").alias("holder"), (-F.col("value")).alias("delta")),
+            F.struct(F.col("receiver").alias("holder"), F.col("value").alias("delta")),
+        )).alias("leg"),
+    ).select("token", "block", "leg.holder", "leg.delta")
+
+
 def balance_checkpoints(transfers: DataFrame) -> DataFrame:
     """Each holder's balance of each token at the end of every block that touches it.
 
@@ -76,47 +87,39 @@ def balance_checkpoints(transfers: DataFrame) -> DataFrame:
     running sum is bucketed so the zero address and hot tokens do not land in
     a single task.
     """
-    legs = transfers.select(
-        "token", "block",
-        F.explode(F.array(
-            F.struct(F.col("sender").alias("holder"), (-F.col("value")).alias("delta")),
-            F.struct(F.col("receiver").alias("holder"), F.col("value").alias("delta")),
-        )).alias("leg"),
-    ).select("token", "block", "leg.holder", "leg.delta")
-    per_block = legs.groupBy("token", "holder", "block").agg(F.sum("delta").alias("delta"))
+    per_block = _legs(transfers).groupBy("token", "holder", "block").agg(F.sum("delta").alias("delta"))
     out = running_sum(per_block, ["token", "holder"], "block", "delta", "balance")
     return out.select("token", "holder", "block", F.col("balance").cast("decimal(38,0)").alias("balance"))
 
 
-def time_weighted_balance(checkpoints: DataFrame, start: int, end: int, token: str | None = None,
+def time_weighted_balance(transfers: DataFrame, start: int, end: int, token: str | None = None,
                           carry_in: bool = False) -> DataFrame:
     """Time-weighted average balance per (token, holder) over blocks ``[start, end]``.
 
-    ``sum(balance × (min(next checkpoint, end) − block)) / (end − start)`` over
-    the checkpoints inside the window; the last one runs to ``end``.  With
-    ``carry_in`` the latest balance before ``start`` also counts from ``start``
-    to the first checkpoint inside the window.
+    A balance counts from the holder's first transfer inside the window on, with ``carry_in``
+    from ``start`` on.  Every transfer moves the balance for the rest of the window, so the average is
+    a plain sum over the transfers, weighted by the blocks left after each; no transfer needs its
+    successor, and a token that everyone moves is summed before it is shuffled.
     """
     if not start < end:
         raise ValueError("start must be lower than end")
-    cp = checkpoints
+    t = transfers.filter(F.col("block") <= end)
     if token is not None:
-        cp = cp.filter(F.col("token") == F.lit(token.strip().lower()))
-    inside = cp.filter(F.col("block").between(start, end)).select("token", "holder", "block", "balance")
-    nxt = inside.select("token", "holder", "block", F.col("block").alias("next_block"))
-    paired = asof_join(inside, nxt, ["token", "holder"], ["next_block"], direction="forward", strict=True)
-    span = F.least(F.coalesce("next_block", F.lit(end)), F.lit(end)) - F.col("block")
-    parts = paired.select("token", "holder", (F.col("balance").cast("double") * span).alias("w"),
-                          F.col("block"))
-    if carry_in:
-        first_in = inside.groupBy("token", "holder").agg(F.min("block").alias("first_in"))
-        before = cp.filter(F.col("block") < start).groupBy("token", "holder").agg(
-            F.max_by("balance", "block").alias("carried")
-        )
-        carried = before.join(first_in, ["token", "holder"], "left").select(
-            "token", "holder",
-            (F.col("carried").cast("double") * (F.coalesce("first_in", F.lit(end)) - F.lit(start))).alias("w"),
-            F.lit(start).cast("bigint").alias("block"),
-        )
-        parts = parts.unionByName(carried)
-    return parts.groupBy("token", "holder").agg((F.sum("w") / F.lit(float(end - start))).alias("twb"))
+        t = t.filter(F.col("token") == F.lit(token.strip().lower()))
+    inside = F.col("block") >= start
+    # Whole and rest of the amount are summed apart, so that amount times blocks stays exact.
+    unit, left = F.lit(10**15).cast("decimal(38,0)"), (F.lit(end) - F.col("block")).cast("decimal(12,0)")
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value.cast("decimal(38,0)")), F.lit(0)).cast("double")
+
+    whole = (F.col("delta") - F.col("delta") % unit) / unit
+    sums = _legs(t).groupBy("token", "holder").agg(
+        total(F.when(~inside, F.col("delta"))).alias("before"),
+        (total(F.when(inside, whole * left)) * F.lit(1e15) + total(F.when(inside, F.col("delta") % unit * left))).alias("moved"),
+        F.min(F.when(inside, F.col("block"))).alias("first"),
+    )
+    since = F.lit(start) if carry_in else F.col("first")
+    held = F.col("moved") + F.col("before") * (F.lit(end) - since)
+    return sums.filter(F.lit(carry_in) | F.col("first").isNotNull()).select(
+        "token", "holder", (held / F.lit(float(end - start))).alias("twb"))

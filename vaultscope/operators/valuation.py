@@ -82,9 +82,11 @@ def snapshot_hours(spark: SparkSession, as_of: dt.datetime, start: dt.datetime =
 
 def historical_tvl(spark: SparkSession, blocks: DataFrame, vaults: DataFrame, tokens: DataFrame, state: DataFrame,
                    as_of: dt.datetime | None = None, existing: DataFrame | None = None,
-                   start: dt.datetime = SNAPSHOT_START) -> DataFrame:
+                   start: dt.datetime = SNAPSHOT_START, resolution: int = 1) -> DataFrame:
     """Hourly value locked per active vault for every hour not in ``existing``.
 
+    A ``resolution`` over 1 values only the hours that ``sample_hours`` keeps.
+
     Each hour H is valued at the first block strictly after H (none at the
     head).  Vaults are valued once per distinct snapshot block, then joined to
     the hours that share it.
@@ -93,7 +95,7 @@ def historical_tvl(spark: SparkSession, blocks: DataFrame, vaults: DataFrame, to
         as_of = blocks.agg(F.max("ts")).first()[0]
     if as_of is None:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    hours = snapshot_hours(spark, as_of, start)
+    hours = sample_hours(snapshot_hours(spark, as_of, start), resolution)
     if existing is not None:
         hours = hours.join(existing.select("snapshot").distinct(), "snapshot", "left_anti")
     at = block_after(blocks, hours, probe_col="snapshot").filter(F.col("block").isNotNull()).select("snapshot", "block")

@@ -35,6 +35,12 @@ def management_fees(spark: SparkSession, root: str) -> DataFrame:
     return H.management_fees(L.harvests, L.vaults, L.state, L.blocks)
 
 
+def available_credit(spark: SparkSession, root: str) -> DataFrame:
+    """What each harvest's strategy could still borrow from its vault just before."""
+    L = Ledger(spark, root)
+    return H.available_credit(L.harvests, L.vaults, L.state)
+
+
 def harvest_ledger(spark: SparkSession, root: str, excluded: Sequence[str] = ()) -> DataFrame:
     """Reconciled profit split of every harvest, with rejected and quarantined rows marked."""
     L = Ledger(spark, root)
