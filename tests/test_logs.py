@@ -3,7 +3,7 @@
 import json
 from decimal import Decimal
 
-from vaultscope.operators import logs, native
+from vaultscope.operators import logs, native, treasury
 
 MOVE = "block bigint, tx_hash string, sender string, receiver string, value decimal(38,0)"
 
@@ -52,3 +52,29 @@ def test_batch_payments_show_each_leg_once(spark):
     found = native.expand_batch_payments(paid, traces, "0xBatch")
     assert sorted((r.tx_hash, r.receiver, int(r.value)) for r in found.collect()) == [
         ("t1", "0xann", 4), ("t1", "0xann", 4), ("t1", "0xbatch", 10), ("t1", "0xbob", 2), ("t2", "0xbob", 1)]
+
+
+def test_one_ledger_of_coin_movements(spark):
+    def moves(*rows):
+        return spark.createDataFrame([(b, t, a, c, Decimal(v)) for b, t, a, c, v in rows], MOVE)
+
+    internal = moves((1, "t1", "0xpool", "0xme", 5), (1, "t1", "0xpool", "0xme", 5))
+    wraps = spark.createDataFrame([(1, "T2", "0xME", 7), (1, "t3", "0xother", 8), (2, "t4", "0xme", 9)],
+                                  "block bigint, tx_hash string, account string, value bigint")
+    wrapped = native.wrap_movements(wraps, spark.createDataFrame([("0xMe",), ("0xme",)], "address string"), "0xCoin", internal)
+    blocks = spark.createDataFrame([(1, 100)], "block bigint, ts bigint")
+    found = native.native_movements(blocks, internal=internal, wraps=wrapped).collect()
+    assert sorted((r.feed, r.tx_hash, r.sender, r.receiver, int(r.value), r.ts) for r in found) == [
+        ("internal", "t1", "0xpool", "0xme", 5, 100), ("internal", "t1", "0xpool", "0xme", 5, 100), ("wraps", "t2", "0xme", "0xcoin", 7, 100)]
+
+
+def test_escrows_of_one_token(spark):
+    def created(i, token, amount):
+        words = [word(0xE), word(amount), word(1_600_000_000), word(86_400), word(0)]
+        return 1, i, "0xT", "0xC", [treasury.VESTING_CREATED.topic, "0x" + word(0xF), "0x" + word(token), "0x" + word(0xA)], "0x" + "".join(words)
+
+    table = spark.createDataFrame([created(1, 0xBB, 10**37 + 1), created(2, 0xCC, 5)],
+                                  "block bigint, log_index int, tx_hash string, address string, topics array<string>, data string")
+    (row,) = treasury.vesting_packages(table, "0x" + "0" * 38 + "BB").collect()
+    assert (row.amount, row.recipient[-1], row.escrow[-1], row.duration, row.cliff) == (10**37 + 1, "a", "e", 86_400, 0)
+    assert row.start.timestamp() == 1_600_000_000

@@ -6,6 +6,8 @@ occur, not merged: of sources that overlap, the one that shows a transfer most o
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +54,25 @@ def expand_batch_payments(transfers: DataFrame, traces: DataFrame, distributor:
     legs = traces.filter((F.col("sender") == distributor.lower()) & (F.col("value") > 0)).join(paid, "tx_hash", "left_semi")
     rows = transfers.select(*MOVEMENT, F.lit(0).alias("source")).union(legs.select(*MOVEMENT, F.lit(1)))
     return _merge(rows, ["source"])
+
+
+def wrap_movements(wraps: DataFrame, tracked: DataFrame, wrapper: str, internal: DataFrame) -> DataFrame:
+    """Coins that ``tracked`` addresses wrapped or unwrapped, as movements to the ``wrapper`` contract.
+
+    ``wraps`` has a row per event: block, tx_hash, account (who got the wrapped coins or gave them
+    back) and value.  Only blocks in which ``internal`` movements are known count, so that the two feeds cover the same span.
+    """
+    known = tracked.select(lower_addr("address").alias("account")).distinct()
+    rows = wraps.withColumn("account", lower_addr("account")).join(known, "account", "left_semi")
+    rows = rows.join(internal.select("block").distinct(), "block", "left_semi")
+    return rows.select("block", F.lower("tx_hash").alias("tx_hash"), F.col("account").alias("sender"),
+                       F.lit(wrapper.strip().lower()).alias("receiver"), F.col("value").cast(AMOUNT).alias("value"))
+
+
+def native_movements(blocks: DataFrame, **feeds: DataFrame) -> DataFrame:
+    """One ledger of the coin's movements with their block time; ``feed`` names where each row comes from.
+
+    Equal rows are different movements and all stay.
+    """
+    parts = [f.select(*MOVEMENT, F.lit(name).alias("feed")) for name, f in feeds.items()]
+    return reduce(DataFrame.union, parts).join(blocks.select("block", "ts"), "block", "left")

@@ -1,4 +1,4 @@
-"""Treasury positions: vesting escrows observed at month ends."""
+"""Treasury positions, and the vesting escrows that pay its tokens out."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vaultscope.operators.asof import asof_tagged
 from vaultscope.operators.blocks import day_end_blocks, month_end_blocks, spine_after
+from vaultscope.operators.logs import Event, decode_events
 from vaultscope.operators.state import fields_at
 
 # Escrow reads: amount still locked, vested but not yet claimed, and claimed so far.
@@ -123,3 +124,16 @@ def treasury_positions(state: DataFrame, blocks: DataFrame, positions: DataFrame
     if transfers is not None and treasuries is not None:
         out = out.unionByName(wallet_positions(transfers, treasuries, days))
     return out
+
+
+# A vesting contract tells of each escrow that it creates.
+VESTING_CREATED = Event("0x4d924f2be6d90da83be47ca6bc3c90e0f5c5e365d7e9797faeb4b9f823505a78", (
+    ("funder", "address"), ("token", "address"), ("recipient", "address"), ("escrow", "address"), ("amount", "uint256"),
+    ("start", "uint256"), ("duration", "uint256"), ("cliff", "uint256")))
+
+
+def vesting_packages(logs: DataFrame, token: str) -> DataFrame:
+    """Every escrow that vests ``token``: who gets how much, from when on and for how long (seconds), from raw logs."""
+    made = decode_events(logs, VESTING_CREATED).filter(F.col("token") == token.strip().lower())
+    return made.select("block", "tx_hash", "escrow", "recipient", "funder", "amount",
+                       F.timestamp_seconds("start").alias("start"), *[F.col(c).cast("bigint").alias(c) for c in ("duration", "cliff")])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultscope.operators import registry as R
+from vaultscope.sources.feeds import apply_aliases, read_json_feed
 from vaultscope.sources.parts import merge_rows, read_parts
 from vaultscope.sources.sinks import write_document
 from vaultscope.sources.tables import Ledger
@@ -76,9 +77,14 @@ def run_new_strategy_pairs(spark: SparkSession, root: str, table: str) -> None:
     merge_rows(new_strategy_pairs(spark, root, read_parts(spark, table)), table, ["vault", "strategy"], "0")
 
 
-def run_token_list(spark: SparkSession, root: str, path: str, name: str = "vault tokens") -> None:
-    """Write the token list as one JSON document; tokens with an error are left out of it."""
+def run_token_list(spark: SparkSession, root: str, path: str, name: str = "vault tokens", aliases: str | None = None) -> None:
+    """Write the token list as one JSON document; tokens with an error are left out of it.
+
+    ``aliases`` is the path of JSON lists with names and symbols to show instead of the tokens' own.
+    """
     rows = token_list(spark, root)
+    if aliases is not None:
+        rows = apply_aliases(rows, read_json_feed(spark, aliases))
     entry = F.struct("position", F.col("token").alias("address"), "symbol", "name", "decimals")
     write_document(rows.agg(
         F.lit(name).alias("name"), F.max("list_version").alias("version"),

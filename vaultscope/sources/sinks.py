@@ -98,10 +98,13 @@ def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str | None
 
 
 def write_reports(df: DataFrame, path: str, by: str, order: Sequence[str]) -> None:
-    """One CSV report per value of ``by`` plus a combined file, each in ``order``."""
+    """One CSV report per value of ``by`` plus a combined one, each in ``order``.
+
+    The combined report has as many files as its size asks for; their names follow the order.
+    """
     df.repartition(by).sortWithinPartitions(*order).write.mode("overwrite").partitionBy(by).option(
         "header", True).csv(os.path.join(path, "by_" + by))
-    df.orderBy(*order).coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(path, "all"))
+    df.orderBy(*order).write.mode("overwrite").option("header", True).csv(os.path.join(path, "all"))
 
 
 def write_document(body: DataFrame, path: str) -> None:
