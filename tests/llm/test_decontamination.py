@@ -62,5 +62,7 @@ def test_leaks_are_reported_and_clean_texts_are_not(spark):
         assert all(r.question_overlap == r.answer_overlap == 1 for r in found)
     kept = d.drop_contaminated(docs, table)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 4, 5]
+    odd = documents(spark, [(None, texts[0]), (7, texts[0]), (7, texts[2]), (None, texts[2]), (None, None)])
+    assert sorted(str(r.doc_id) for r in d.drop_contaminated(odd, table).collect()) == ["7", "None", "None"]
     assert d.find_leaks(docs, table.where("false")).count() == 0
     assert d.find_leaks(docs.where("false"), table).count() == 0

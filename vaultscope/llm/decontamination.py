@@ -6,10 +6,12 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from math import log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,10 +174,17 @@ def find_leaks(
     empty a short part of shingles.
     Items of fewer than ``width`` words are found where all their words stand in a row; items
     without words, and null texts, are in no document.  Repeated rows
-    are reported each.  Many items are searched in blocks of about ``block_chars``
-    characters, the most that is sent to a task at once; term statistics are those of all items.
+    are reported each.
+    """
+    return reduce(DataFrame.union, [_search(docs, index, least) for index in _indexes(items, threshold, width, block_chars)])
+
+
+def _indexes(items: DataFrame, threshold: float = 0.7, width: int = 5, block_chars: int = 20_000_000) -> Iterator[Broadcast]:
+    """Indexes that hold all items together, for tasks to search one after the other.
+
+    Each holds about ``block_chars`` characters, the most that is sent to a task at once; term
+    statistics are those of all items.
     """
-    spark = docs.sparkSession
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,18 +198,15 @@ def find_leaks(
     used = items.select("text").mapInArrow(terms, "term string, n long")
     length = used.agg(F.sum("n")).first()[0] or 1
     df = used.groupBy("term").agg(F.count("*").alias("df"))
-    out = None
     for block in range(blocks):
         own = items.where(F.col("block") == block)
         counts = df.join(own.select("text").mapInArrow(terms, "term string, n long"), "term", "left_semi").collect()
         rows = [(r["item_id"], r["text"]) for r in own.collect()]
         index = ItemIndex(rows, {r["term"]: r["df"] for r in counts}, size["items"], length / max(1, size["items"]), threshold, width)
-        found = _search(docs, spark.sparkContext.broadcast(index), least)
-        out = found if out is None else out.union(found)
-    return out
+        yield items.sparkSession.sparkContext.broadcast(index)
 
 
-def _search(docs: DataFrame, index, least: float) -> DataFrame:
+def _search(docs: DataFrame, index: Broadcast, least: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
@@ -217,7 +223,19 @@ def _search(docs: DataFrame, index, least: float) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, FOUND)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; rows with a null doc_id stay."""
-    found = find_leaks(docs, items).select(F.col("doc_id").alias("_found"))
-    return docs.join(found, docs["doc_id"] == found["_found"], "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
+    """The rows whose own text holds no benchmark item, whatever their doc_id; see ``find_leaks``.
+
+    Rows are dropped as they are searched, so nothing is shuffled.
+    """
+    for index in _indexes(items):
+        docs = _without(docs, index, least)
+    return docs
+
+
+def _without(docs: DataFrame, index: Broadcast, least: float) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not index.value.leaks(t.as_py(), least) for t in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from vaultscope.llm.calibration import fit_logistic, sigmoid
 from vaultscope.llm.common import held_out, labelled_texts
 
-LEVEL, PIECE = 3, 2048  # a text is compressed in pieces, so that all of it meets the dictionaries and not its own past
+# A text is compressed in pieces of a few words, which meet the dictionaries and not the text's own past.  Longer
+# pieces let repetitive text shrink by itself, whatever the dictionary, and then the two sizes hardly differ.
+LEVEL, PIECE = 3, 64
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -42,21 +44,21 @@ class QualityModel:
         self._good, self._bad = _compressor(self.good), _compressor(self.bad)
         return self
 
-    def measures(self, text: str | None) -> tuple[float, float]:
-        """The normalised difference of the two compressed sizes, and how small the smaller one is."""
+    def difference(self, text: str | None) -> float:
+        """How much smaller the good dictionary makes the text than the bad one (below 0), or larger, from -1 to 1."""
         data = (text or "").encode()
-        pieces = [data[i : i + PIECE] for i in range(0, max(1, len(data)), PIECE)]
-        good = sum(len(self._good.compress(p)) for p in pieces)
-        bad = sum(len(self._bad.compress(p)) for p in pieces)
-        return (good - bad) / max(good, bad), min(good, bad) / (len(data) + 16)
+        good = bad = 0
+        for start in range(0, max(1, len(data)), PIECE):
+            piece = data[start : start + PIECE]
+            good += len(self._good.compress(piece))
+            bad += len(self._bad.compress(piece))
+        return (good - bad) / max(good, bad)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        return sigmoid(_features([self.measures(t) for t in texts]) @ self.weights[:-1] + self.weights[-1])
+        return sigmoid(self.features(texts) @ self.weights[:-1] + self.weights[-1])
 
-
-def _features(measures: list[tuple[float, float]]) -> np.ndarray:
-    difference, ratio = np.array(measures, float).reshape(-1, 2).T
-    return np.column_stack([difference, ratio, np.maximum(0, 0.15 - ratio)]) * 10
+    def features(self, texts: list[str | None]) -> np.ndarray:
+        return 10 * np.array([self.difference(t) for t in texts], float).reshape(-1, 1)
 
 
 def _own_lines(text: str, seen: Counter) -> bytes:
@@ -75,7 +77,7 @@ def fit_quality(rows: list[tuple[str, int]], dictionary_bytes: int = 100_000) ->
     model = QualityModel(_dictionary(texts[1], dictionary_bytes), _dictionary(texts[0], dictionary_bytes)).open()
     y = np.array([y for _, y in rest], float)
     weight = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, len(y) - y.sum())) * len(y)
-    model.weights = fit_logistic(_features([model.measures(t) for t, _ in rest]), y, weight)
+    model.weights = fit_logistic(model.features([t for t, _ in rest]), y, weight)
     return QualityModel(model.good, model.bad, model.weights)
 
 
@@ -102,7 +104,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2500, max
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier does not reject; rows with a null doc_id stay."""
-    bad = score_quality(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("_bad"))
-    return docs.join(bad, docs["doc_id"] == bad["_bad"], "left_anti")
+def keep_good(docs: DataFrame, labels: DataFrame, per_class: int = 2500, max_chars: int = 20_000) -> DataFrame:
+    """The rows whose own text the classifier does not reject, whatever their doc_id; see ``score_quality``.
+
+    Rows are dropped as they are scored, so nothing is shuffled.
+    """
+    model = fit_quality(labelled_texts(docs, labels, "quality", per_class, max_chars)[0])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model.open()
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(batch.column("text").to_pylist()) >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
