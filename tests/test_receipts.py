@@ -57,3 +57,10 @@ def test_each_report_is_reconciled_with_what_was_paid(spark):
     report_ = {r["tx_hash"]: r for r in reject_report(ledger).collect()}
     assert {t: r["version_transactions"] for t, r in report_.items()} == {"wrong": 4, "twice": 4, "unpaid": 4, "unread": 4, "unknown": 1}
     assert [tuple(x) for x in report_["wrong"]["rejects"]] == [(9, "rejected", 1000, 0, 0)]
+
+
+def test_failed_harvests_are_found_straight_from_the_receipts(spark):
+    rows = [receipt("wrong", "0.4.3", [report(9), report(19)], fees(1, ("rewards", 300)) + fees(11, ("rewards", 100))),
+            receipt("good", "0.4.3", [report(9)], fees(1, ("rewards", 220)))]
+    ledger = receipt_ledger(spark.createDataFrame(rows, SCHEMAS["harvest_receipts"]))  # not cached: the filter reaches into its plan
+    assert [(r["tx_hash"], [x["log_index"] for x in r["rejects"]]) for r in reject_report(ledger).collect()] == [("wrong", [9])]

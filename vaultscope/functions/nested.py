@@ -44,3 +44,12 @@ def flatten_numbers(rows: DataFrame, key: str) -> DataFrame:
     inner = [part for part in inner if part is not None]
     held = F.concat(*inner) if inner else F.array().cast(NUMBERS)
     return rows.select(key, F.explode(held).alias("n")).select(key, "n.name", "n.value").filter(F.col("value").isNotNull())
+
+
+def worked_out(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns whose values are worked out once for each row, however many later columns and filters use them.
+
+    A column of ``withColumns`` is written out anew wherever a filter needs it, so steps that build on each other
+    grow the plan with every step; the rows of a generator aren't.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

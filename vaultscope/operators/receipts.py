@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultscope.functions.addresses import ZERO, lower_addr
+from vaultscope.functions.nested import worked_out
 from vaultscope.functions.numeric import SECONDS_PER_JULIAN_YEAR, version_at_least
 from vaultscope.operators.harvests import RECONCILE_TOLERANCE
 from vaultscope.operators.registry import NON_HARVEST_FUNCTIONS
@@ -25,21 +26,21 @@ def _reports(receipts: DataFrame) -> DataFrame:
     each = receipts.select("*", F.explode("reports").alias("r"))
     earlier = F.filter("reports", lambda x: x["log_index"] < F.col("r.log_index"))
     since = F.coalesce(F.array_max(F.transform(earlier, lambda x: x["log_index"])), F.lit(-1))
-    each = each.withColumns({
+    each = worked_out(each, {
         "since": since,
         "first_of_vault": F.size(earlier) == 0,
         "first_of_strategy": ~F.exists(earlier, lambda x: lower_addr(x["strategy"]) == lower_addr(F.col("r.strategy"))),
     })
     mints = F.filter("transfers", lambda t: (lower_addr(t["sender"]) == ZERO) & (t["log_index"] > F.col("since"))
                      & (t["log_index"] < F.col("r.log_index")))
-    each = each.withColumn("mint", F.array_max(F.transform(mints, lambda t: t["log_index"])))
+    each = worked_out(each, {"mint": F.array_max(F.transform(mints, lambda t: t["log_index"]))})
 
     def sent_to(receiver: Column) -> Column:
         return F.transform(F.filter("transfers", lambda t: (t["log_index"] > F.col("mint")) & (
             t["log_index"] < F.col("r.log_index")) & (lower_addr(t["sender"]) == F.col("vault")) & (
             lower_addr(t["receiver"]) == receiver)), lambda t: t["shares"].cast("double"))
 
-    return each.withColumns({"to_governance": sent_to(F.col("rewards")), "to_strategist": sent_to(lower_addr(F.col("r.strategy")))})
+    return worked_out(each, {"to_governance": sent_to(F.col("rewards")), "to_strategist": sent_to(lower_addr(F.col("r.strategy")))})
 
 
 def _worth(shares: Column) -> Column:
@@ -67,9 +68,9 @@ def receipt_ledger(receipts: DataFrame, tolerance: float = RECONCILE_TOLERANCE)
     number = {c: F.coalesce(F.col(f"r.{c}").cast("double"), F.lit(0.0)) for c in [
         "profit", "loss", "debt_payment", "credit", "debt_before", "debt_after", "delegated_before", "delegated_after",
         "strategist_bps"]}
-    row = row.withColumns({f"_{c}": value for c, value in number.items()})
     by_strategy, delegates, credits = (version_at_least("api_version", v) for v in ["0.3.5", "0.3.4", "0.3.2"])
-    row = row.withColumns({"by_strategy": by_strategy, "delegates": delegates, "credits": credits})
+    row = worked_out(row, {f"_{c}": value for c, value in number.items()} | {
+        "by_strategy": by_strategy, "delegates": delegates, "credits": credits})
 
     def c(name: str) -> Column:
         return F.col(f"_{name}")
@@ -90,7 +91,7 @@ def receipt_ledger(receipts: DataFrame, tolerance: float = RECONCILE_TOLERANCE)
             + c("profit") * F.col("performance_bps") / 10_000
         return F.when(F.col("by_strategy"), F.least(fee, c("profit") - strategist)).otherwise(fee)
 
-    row = row.withColumns({
+    row = worked_out(row, {
         "strategist_fee": strategist, "observed_governance": _worth(F.col("to_governance")),
         "observed_strategist": _worth(F.col("to_strategist")),
         "likely": governance(likely, c("delegated_before")), "other": governance(other, lent_later),
@@ -98,8 +99,8 @@ def receipt_ledger(receipts: DataFrame, tolerance: float = RECONCILE_TOLERANCE)
     # Without a mint no fee was sent.
     row = row.fillna(0.0, ["observed_governance", "observed_strategist"])
     first = _agree(F.col("likely"), F.col("observed_governance"), tolerance)
-    row = row.withColumn("attempt", F.when(first, 1).otherwise(2)).withColumn(
-        "governance_fee", F.when(F.col("attempt") == 1, F.col("likely")).otherwise(F.col("other")))
+    row = worked_out(row, {"attempt": F.when(first, 1).otherwise(2),
+                           "governance_fee": F.when(first, F.col("likely")).otherwise(F.col("other"))})
     unread = [F.when(F.col(name).isNull(), F.lit(f"{label} not read")) for name, label in [
         ("api_version", "API version"), ("price_per_share", "share price"), ("performance_bps", "performance rate"),
         ("management_bps", "management rate")]]
