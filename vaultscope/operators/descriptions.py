@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from vaultscope.functions.numeric import ONE_E18, scaled
 from vaultscope.operators.asof import asof_join
-from vaultscope.operators.blocks import spine_after
+from vaultscope.operators.blocks import over_blocks
 from vaultscope.operators.pricing import prices_at
 from vaultscope.operators.registry import strategy_actions
-from vaultscope.operators.state import fields_at, state_at
+from vaultscope.operators.state import fields_at, state_spans
 from vaultscope.operators.valuation import active_vaults, vault_values
 
 SCALED_STRATEGY_FIELDS = ["totalDebt", "estimatedTotalAssets"]
@@ -95,17 +95,13 @@ def describe_strategies(vaults: DataFrame, state: DataFrame, strategy_events: Da
     """
     v2 = vaults.filter(F.col("product") == "v2").select("vault", "created", "decimals")
     spans = active_spans(strategy_events).join(v2, "vault")
-    first = state.groupBy("contract", "field", "arg").agg(F.min("block").alias("_first"))
-    own = spans.join(first.filter(F.col("arg") == "").withColumnRenamed("contract", "strategy"), "strategy").withColumn(
-        "contract", F.col("strategy"))
-    ratio = first.filter(F.col("field") == "debtRatio").select(
-        F.col("contract").alias("vault"), F.col("arg").alias("strategy"), "field", "arg", "_first")
-    ratio = spans.join(ratio, ["vault", "strategy"]).withColumn("contract", F.col("vault"))
-    series = own.unionByName(ratio).withColumn("_from", F.greatest("since", "created", "_first"))
-    probes = spine_after(series, blocks.select("block"), "_from").filter(
-        F.col("until").isNull() | (F.col("block") < F.col("until")))
+    held = state_spans(state).withColumnsRenamed({"since": "_read", "until": "_next"})
+    own = spans.join(held.filter(F.col("arg") == "").withColumnRenamed("contract", "strategy").drop("arg"), "strategy")
+    ratio = held.filter(F.col("field") == "debtRatio").withColumnsRenamed({"contract": "vault", "arg": "strategy"})
+    reads = own.unionByName(spans.join(ratio, ["vault", "strategy"])).withColumns(
+        {"since": F.greatest("since", "created", "_read"), "until": F.least("until", "_next")})
     amount = F.col("field").isin(SCALED_STRATEGY_FIELDS)
     value = F.when(amount, F.coalesce(scaled("value", "decimals"), F.lit(0.0))).otherwise(F.col("value").cast("double"))
-    read = state_at(state, probes.select("vault", "strategy", "contract", "field", "arg", "block", "decimals"))
-    return read.select("vault", "strategy", "block", F.col("field").alias("param"), value.alias("value")).filter(
+    values = reads.select("vault", "strategy", F.col("field").alias("param"), value.alias("value"), "since", "until").filter(
         F.col("value").isNotNull())
+    return over_blocks(values, blocks).select("vault", "strategy", "block", "param", "value")
