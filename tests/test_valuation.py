@@ -74,6 +74,20 @@ def test_weights_of_wrappers(tokens, state, blocks):
                      **{(MARKET, b): 20_000.0 for b in (1, 2, 3)}}
 
 
+def test_weights_are_worked_out_where_reads_change(spark, monkeypatch):
+    tokens = spark.createDataFrame(
+        [("share", "vault", "coin", 18), ("coin", "stable", None, 18)], "token string, kind string, underlying string, decimals int"
+    ).selectExpr("*", "cast(null as string) as feed")
+    state = spark.createDataFrame(
+        [("share", "pricePerShare", "", b, Decimal(v) * 10**18) for b, v in ((50, 1), (700, 2))],
+        "contract string, field string, arg string, block bigint, value decimal(38,0)")
+    seen, factors = [], pricing.node_factors
+    monkeypatch.setattr(pricing, "node_factors", lambda t, s, probes: seen.append(probes.count()) or factors(t, s, probes))
+    found = {r.block: r.weight for r in pricing.price_edges(tokens, state, spark.range(1, 1001).toDF("block")).collect()}
+    assert found == {b: None if b < 50 else 1.0 if b < 700 else 2.0 for b in range(1, 1001)}
+    assert seen == [3]
+
+
 def test_month_ends_since_creation(spark, blocks):
     made = spark.createDataFrame([("before", 0), ("first", 1), ("second", 2)], "vault string, created bigint")
     jan, feb, mar = dt.date(2021, 1, 31), dt.date(2021, 2, 28), dt.date(2021, 3, 31)
