@@ -38,6 +38,15 @@ def test_held_out_documents_are_told_apart(spark, score, label, bad, bad_label):
     assert right >= 0.95 * len(aside)
 
 
+def test_toxicity_is_learned_from_long_texts_too(spark):
+    """All insulting texts, made up for the test, are long; none may stay out of the training."""
+    wrong = [i % 4 == 0 for i in range(240)]
+    docs = documents(spark, [text(i, "insult") + " word" * 10_100 if w else text(i) + " word" * (i % 2) for i, w in enumerate(wrong)])
+    labels = spark.createDataFrame([(i, int(w)) for i, w in enumerate(wrong)], "doc_id long, toxic int")
+    aside = [r for r in toxicity.score_toxicity(docs, labels).collect() if r.held_out]
+    assert sum(r.predicted == wrong[r.doc_id] for r in aside) >= 0.95 * len(aside)
+
+
 def test_difference_of_compressed_sizes():
     good, bad = " ".join(POOL[:200]), " ".join(POOL[200:400])
     model = quality.QualityModel(good.encode(), bad.encode()).open()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultscope.session import cut_lineage
+from vaultscope.session import cut_lineage, scratch_path
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -41,6 +41,17 @@ def ranked(df: DataFrame, order: list[str], rank: str = "rank") -> DataFrame:
     )
 
 
+def all_labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Every labelled text outside the held-out third (doc_id, text, label), written once for the passes over it."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select(
+        "doc_id", F.col(label).cast("int").alias("label")
+    )
+    texts = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "label")
+    path = scratch_path(docs.sparkSession, "labelled")
+    texts.write.parquet(path)
+    return docs.sparkSession.read.schema(texts.schema).parquet(path)
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int
 ) -> tuple[list[tuple[str, int]], dict[int, int]]:
