@@ -2,10 +2,12 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import documents
 from vaultscope.llm import quality, toxicity
 from vaultscope.llm.calibration import drawn
+from vaultscope.llm.common import all_labelled, read
 
 POOL = ["".join(random.Random(i).choices("abcdefghij", k=6)) for i in range(3000)]
 
@@ -47,6 +49,21 @@ def test_toxicity_is_learned_from_long_texts_too(spark):
     assert sum(r.predicted == wrong[r.doc_id] for r in aside) >= 0.95 * len(aside)
 
 
+def test_training_texts_are_mixed_even_if_the_table_is_sorted(spark, tmp_path):
+    """All insulting texts, made up for the test, stand at the table's end."""
+    docs = documents(spark, [text(i, "insult" if i >= 3000 else None) for i in range(4000)]).repartitionByRange(4, "doc_id")
+    labels = spark.createDataFrame([(i, int(i >= 3000)) for i in range(4000)], "doc_id long, toxic int")
+    for name, rows in (("documents", docs), ("labels", labels)):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    docs, labels = (read(spark, str(tmp_path), name) for name in ("documents", "labels"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = all_labelled(docs, labels, "toxic").groupBy(F.input_file_name()).agg(F.avg("label").alias("share")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) > 1 and all(0.1 < r.share < 0.4 for r in found)
+
+
 def test_difference_of_compressed_sizes():
     good, bad = " ".join(POOL[:200]), " ".join(POOL[200:400])
     model = quality.QualityModel(good.encode(), bad.encode()).open()

@@ -42,11 +42,16 @@ def ranked(df: DataFrame, order: list[str], rank: str = "rank") -> DataFrame:
 
 
 def all_labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Every labelled text outside the held-out third (doc_id, text, label), written once for the passes over it."""
+    """Every labelled text outside the held-out third (doc_id, text, label), written once for the passes over it.
+
+    Texts are dealt out by their id, whatever the tables' sizes, so that each later task gets
+    a mix of them even if the table is sorted by what the labels mark.
+    """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select(
         "doc_id", F.col(label).cast("int").alias("label")
     )
-    texts = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "label")
+    texts = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id").select(
+        "doc_id", "text", "label")
     path = scratch_path(docs.sparkSession, "labelled")
     texts.write.parquet(path)
     return docs.sparkSession.read.schema(texts.schema).parquet(path)
