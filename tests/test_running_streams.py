@@ -44,6 +44,27 @@ def test_samples_cover_every_product_once(spark, data_root, tmp_path):
     assert samples.selectExpr("metric", "map_entries(labels) as labels", "ts").distinct().count() == samples.count()
 
 
+def test_samples_go_on_after_a_stop_between_two_kinds(spark, data_root, tmp_path, monkeypatch):
+    """The figures are made up for the test; the last kind fails at first."""
+    root, job = os.path.join(data_root, "sf0.001"), str(tmp_path / "job")
+
+    def made(*args):
+        blocks = next(a for a in args if "ts" in a.columns and "block" in a.columns and len(a.columns) == 2)
+        return blocks.selectExpr("'a' as vault", "'b' as strategy", "block", "'p' as param", "1d as value")
+
+    for module, name in ((jobs.V, "describe_v2_vaults"), (jobs.V, "describe_lending"), (jobs.D, "describe_earn"),
+                         (jobs.D, "describe_v1"), (jobs.D, "describe_locked")):
+        monkeypatch.setattr(module, name, made)
+    monkeypatch.setattr(jobs.D, "describe_strategies", lambda *args: 1 / 0)
+    with pytest.raises(Exception, match="division by zero"):
+        jobs.run_live_metrics_export(spark, root, job)
+    monkeypatch.setattr(jobs.D, "describe_strategies", made)
+    samples = spark.read.parquet(jobs.run_live_metrics_export(spark, root, job))
+    blocks = spark.read.parquet(os.path.join(root, "blocks.parquet")).count() - 1  # the head may still change
+    found = samples.groupBy("metric", "labels.version").count().collect()
+    assert len(found) == 6 and {r["count"] for r in found} == {blocks}
+
+
 def test_strategy_lists_follow_events_in_any_order(spark, data_root, tmp_path):
     """Late events land first; each restart rewrites only the parts whose vaults are named."""
     source, root = os.path.join(data_root, "sf0.01"), str(tmp_path / "landed")

@@ -88,6 +88,31 @@ def test_weights_are_worked_out_where_reads_change(spark, monkeypatch):
     assert seen == [3]
 
 
+def test_vaults_are_priced_where_reads_change(spark, monkeypatch):
+    tokens = spark.createDataFrame([("coin", "feed", 18, "oracle")], "token string, kind string, decimals int, feed string").selectExpr(
+        "*", "cast(null as string) as underlying")
+    vaults = spark.createDataFrame([("old", "v2", "coin", 0, 5), ("new", "v2", "coin", 0, 600)],
+                                   "vault string, product string, price_token string, decimals int, created bigint")
+    reads = [("oracle", "latestAnswer", 50, 2 * 10**8), ("oracle", "latestAnswer", 700, 3 * 10**8), ("old", "totalAssets", 1, 10),
+             ("old", "totalAssets", 3, 20), ("old", "totalAssets", 900, None), ("new", "totalAssets", 800, 7)]
+    state = spark.createDataFrame([(c, f, "", b, None if v is None else Decimal(v)) for c, f, b, v in reads],
+                                  "contract string, field string, arg string, block bigint, value decimal(38,0)")
+    seen, prices = [], pricing.prices_at
+    for module in (pricing, valuation):
+        monkeypatch.setattr(module, "prices_at", lambda t, s, probes: seen.append(probes.count()) or prices(t, s, probes))
+    rows = valuation.describe_v2_vaults(vaults, tokens, state, spark.range(1, 1001).toDF("block")).collect()
+    found = {(r.vault, r.param, r.block): r.value for r in rows}
+    assert len(found) == len(rows) and seen == [3]
+
+    def price(b):
+        return 2.0 if b < 700 else 3.0
+
+    assert found == {
+        **{("old", "totalAssets", b): 20.0 for b in range(5, 900)}, **{("new", "totalAssets", b): 7.0 for b in range(800, 1001)},
+        **{("old", "token price", b): price(b) for b in range(50, 1001)}, **{("new", "token price", b): price(b) for b in range(600, 1001)},
+        **{("old", "tvl", b): 20 * price(b) for b in range(50, 900)}, **{("new", "tvl", b): 21.0 for b in range(800, 1001)}}
+
+
 def test_month_ends_since_creation(spark, blocks):
     made = spark.createDataFrame([("before", 0), ("first", 1), ("second", 2)], "vault string, created bigint")
     jan, feb, mar = dt.date(2021, 1, 31), dt.date(2021, 2, 28), dt.date(2021, 3, 31)

@@ -30,9 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 from vaultscope.operators import descriptions as D
 from vaultscope.operators import registry as R
 from vaultscope.operators import valuation as V
+from vaultscope.operators.blocks import time_range
 from vaultscope.operators.series import series_name
 from vaultscope.operators.transfers import clean_transfers
-from vaultscope.session import cut_lineage
 from vaultscope.sources.parts import merge_rows
 from vaultscope.sources.sinks import append_snapshots, latest_version, read_if_exists, write_new_version
 from vaultscope.sources.streams import read_stream
@@ -274,8 +274,9 @@ def share_price_deltas(stored: DataFrame) -> DataFrame:
 def run_live_metrics_export(spark: SparkSession, root: str, base: str, trigger: dict | None = None) -> str:
     """At each newly confirmed block, describe every product's vaults and all strategies and append labelled samples.
 
-    Blocks are marked done after their samples are stored.  Should a stop fall between the
-    two, the blocks come again, and samples of times already stored are left out.
+    Each kind of sample goes straight to the table, and blocks are marked done after the last
+    kind is stored.  Should a stop fall in between, the blocks come again, and of each kind
+    samples of times already stored are left out.
     """
     f = _folders(base)
 
@@ -287,20 +288,28 @@ def run_live_metrics_export(spark: SparkSession, root: str, base: str, trigger:
         reg = R.registry_vaults(L.registry_events, L.tokens)
         stored = read_if_exists(spark, f["table"])
         ready = ready.cache()
-        fresh = ready if stored is None else ready.join(stored.select("ts").distinct(), "ts", "left_anti")
-        v2 = V.describe_v2_vaults(L.vaults, L.tokens, L.state, fresh, reg)
-        # Each product's samples are written apart, as one plan over all of them would be very large.
-        samples = cut_lineage(v2_samples(v2, L.vaults, reg, fresh))
-        for described, metric, version in (
-            (V.describe_lending(L.vaults, L.tokens, L.state, fresh), "lending_param", "ib"),
-            (D.describe_earn(L.vaults, L.tokens, L.state, fresh), "earn_param", "earn"),
-            (D.describe_v1(L.vaults, L.tokens, L.state, L.positions, L.roles, fresh), "vault_param", "v1"),
-            (D.describe_locked(L.vaults, L.tokens, L.state, fresh), "vault_param", "special"),
-        ):
-            samples = samples.unionByName(cut_lineage(vault_samples(described, L.vaults, fresh, metric, version)))
-        strategies = D.describe_strategies(L.vaults, L.state, L.strategy_events, fresh)
-        samples = samples.unionByName(cut_lineage(strategy_samples(strategies, L.vaults, fresh)))
-        samples.write.mode("append").parquet(f["table"])
+        times = time_range(ready)
+
+        def append(metric: str, version: str, samples: Callable[[DataFrame], DataFrame]) -> None:
+            fresh = ready
+            if stored is not None and times is not None:
+                done = stored.filter(F.col("ts").between(*map(F.lit, times)) & (F.col("metric") == metric)
+                                     & (F.col("labels")["version"] == version))
+                fresh = ready.join(done.select("ts").distinct(), "ts", "left_anti")
+            samples(fresh).write.mode("append").parquet(f["table"])
+
+        def append_vaults(metric: str, version: str, describe: Callable[[DataFrame], DataFrame]) -> None:
+            append(metric, version, lambda fresh: vault_samples(describe(fresh), L.vaults, fresh, metric, version))
+
+        append("vault_param", "v2", lambda fresh: v2_samples(
+            V.describe_v2_vaults(L.vaults, L.tokens, L.state, fresh, reg), L.vaults, reg, fresh))
+        append_vaults("lending_param", "ib", lambda fresh: V.describe_lending(L.vaults, L.tokens, L.state, fresh))
+        append_vaults("earn_param", "earn", lambda fresh: D.describe_earn(L.vaults, L.tokens, L.state, fresh))
+        append_vaults("vault_param", "v1", lambda fresh: D.describe_v1(
+            L.vaults, L.tokens, L.state, L.positions, L.roles, fresh))
+        append_vaults("vault_param", "special", lambda fresh: D.describe_locked(L.vaults, L.tokens, L.state, fresh))
+        append("strategy_param", "v2", lambda fresh: strategy_samples(
+            D.describe_strategies(L.vaults, L.state, L.strategy_events, fresh), L.vaults, fresh))
         ready.select("block").write.mode("append").parquet(f["heads"])
         ready.unpersist()
 
