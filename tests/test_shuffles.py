@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from vaultscope.functions.addresses import ZERO
+from vaultscope.operators.asof import asof_join
 from vaultscope.plans import ledger
 
 
@@ -20,3 +21,17 @@ def test_balances_deal_out_each_movement_once(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final and "tx_hash" not in final
+
+
+def _final_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_looking_forward_reads_each_fact_once(spark):
+    probes = spark.createDataFrame([("a", 5), ("a", 20), ("a", 31)], "k string, block bigint")
+    facts = spark.createDataFrame([("a", 10, 1), ("a", 20, 2), ("a", 30, 3)], "k string, at bigint, v int")
+    found = asof_join(probes, facts, ["k"], ["v"], fact_on="at", direction="forward")
+    assert {r.block: r.v for r in found.collect()} == {5: 1, 20: 2, 31: None}
+    # A frame that reaches to the end is read anew for every row.
+    plan = _final_plan(found)
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
