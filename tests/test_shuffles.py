@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from vaultscope.functions.addresses import ZERO
 from vaultscope.operators.asof import asof_join
+from vaultscope.operators.yields import _harvest_index
 from vaultscope.plans import ledger
 
 
@@ -35,3 +36,14 @@ def test_looking_forward_reads_each_fact_once(spark):
     # A frame that reaches to the end is read anew for every row.
     plan = _final_plan(found)
     assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
+def test_numbered_harvests_stay_off_the_driver(spark):
+    harvests = spark.createDataFrame([("v", "s", 10), ("v", "s", 20), ("v", "t", 20), ("v", "t", 500_000), ("v", "u", 5)],
+                                     "vault string, strategy string, block bigint")
+    members = spark.createDataFrame([("v", "both", "s"), ("v", "both", "t"), ("v", "one", "t")],
+                                    "vault string, crew string, strategy string")
+    found = _harvest_index(harvests, members)
+    assert {(r.crew, r.block): r.idx for r in found.collect()} == {
+        ("both", 10): 1, ("both", 20): 3, ("both", 500_000): 4, ("one", 20): 1, ("one", 500_000): 2}
+    assert "BroadcastExchange" not in _final_plan(found)

@@ -158,7 +158,7 @@ def fee_fractions(probes: DataFrame, state: DataFrame, strategy_events: DataFram
     """Fee fractions at each ``(vault, block)``; an absent or failed read counts 0."""
     w = fields_at(state, probes, "vault", ["performanceFee", "managementFee"], names=["_pf", "_mf"])
     fs = first_strategy_at(strategy_events, probes)
-    w = w.join(fs, ["vault", "block"], "left")
+    w = w.join(fs.hint("merge"), ["vault", "block"], "left")
     w = fields_at(state, w.withColumnRenamed("first_strategy", "strategy"), "strategy", ["keepCRV"], names=["_k"])
     return w.select("vault", "block", (F.lit(2.0) * _bps_fraction("_pf")).alias("performance"),
                     _bps_fraction("_mf").alias("management"), _bps_fraction("_k").alias("keep"))
@@ -242,7 +242,7 @@ def _crews(strategy_events: DataFrame, probes: DataFrame) -> tuple[DataFrame, Da
 
 def _harvest_index(harvests: DataFrame, members: DataFrame) -> DataFrame:
     """Harvests of each set of strategies numbered 1, 2, ... in block order (``vault, crew, block, idx``)."""
-    h = harvests.select("vault", "strategy", "block").join(members, ["vault", "strategy"])
+    h = harvests.select("vault", "strategy", "block").join(members.hint("merge"), ["vault", "strategy"])
     per_block = h.groupBy("vault", "crew", "block").agg(F.count(F.lit(1)).alias("_n"))
     return running_sum(per_block, ["vault", "crew"], "block", "_n", "idx")
 
@@ -295,14 +295,16 @@ def yield_v2(vaults: DataFrame, state: DataFrame, harvests: DataFrame, strategy_
     s = act.join(v2, "vault").join(days, "block")
     s = s.withColumn("_avg", F.coalesce(version_at_least("api_version", AVERAGE_FROM_VERSION), F.lit(False)))
     crews, members = _crews(strategy_events, act)
-    s = s.join(crews, ["vault", "block"], "left")
-    hidx = _harvest_index(harvests, members)
+    # Tables with a row for each vault and day, or harvest, are merged: as broadcasts they would pass through the driver.
+    s = s.join(crews.hint("merge"), ["vault", "block"], "left")
+    # Every lookup below reads the numbered harvests several times.
+    hidx = cut_lineage(_harvest_index(harvests, members))
     third = hidx.filter((F.col("idx") >= 3) & (F.col("idx") - F.col("_n") < 3)).select(
         "vault", "crew", F.col("block").alias("_third"))
-    s = s.join(third, ["vault", "crew"], "left").withColumn(
+    s = s.join(third.hint("merge"), ["vault", "crew"], "left").withColumn(
         "inception_block", F.when(F.col("_third") <= F.col("block"), F.col("_third")))
     points = _harvest_points(s.select("vault", "crew", "block", "week_ago", "month_ago"), hidx)
-    s = s.join(points, ["vault", "block"], "left")
+    s = s.join(points.hint("merge"), ["vault", "block"], "left")
     s = s.withColumn("n_harvests", F.coalesce("n_harvests", F.lit(0)))
     for c in ["week_ago", "month_ago"]:
         hi = F.when(F.col(f"_{c}_hi") <= F.col("block"), F.col(f"_{c}_hi"))
@@ -313,7 +315,7 @@ def yield_v2(vaults: DataFrame, state: DataFrame, harvests: DataFrame, strategy_
     # The (vault, day) table feeds three more as-of reads; materialising it keeps each plan small.
     s = cut_lineage(s.withColumn("field", F.lit("pricePerShare")))
     px = _prices_at_samples(s, state, ["block", "week_ago", "month_ago", "last_harvest", "h_week_ago", "h_month_ago"])
-    s = s.join(px, ["vault", "block"], "left")
+    s = s.join(px.hint("merge"), ["vault", "block"], "left")
     avg = F.col("_avg")
     now_p = F.when(avg, F.col("p_block")).otherwise(F.col("p_last_harvest")).cast("double")
     week_raw = F.when(avg, F.col("p_week_ago")).otherwise(F.col("p_h_week_ago")).cast("double")
@@ -324,7 +326,7 @@ def yield_v2(vaults: DataFrame, state: DataFrame, harvests: DataFrame, strategy_
     wk, mo, inc = _points(now_p, week_p, month_p, incept_p, F.col("block"), F.col("week_ago"), F.col("month_ago"),
                           F.col("inception_block"))
     fees = fee_fractions(s.select("vault", "block"), state, strategy_events)
-    s = s.join(fees, ["vault", "block"], "left")
+    s = s.join(fees.hint("merge"), ["vault", "block"], "left")
     need = F.when(avg, F.lit(MIN_HARVESTS_AVERAGE)).otherwise(F.lit(MIN_HARVESTS_SIMPLE))
     err = F.when(F.col("n_harvests") < need, F.concat(F.lit("harvests are < "), need.cast("string")))
     ok = err.isNull()
