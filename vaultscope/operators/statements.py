Price the fees once for income_statement

Symptom: income_statement worked out the price of vault shares twice at the same blocks, and its plan outgrew the driver's 1,500 MB.
Evidence: The partner ledger's fees are among those of the statement, yet each had its own look-up through the token graph; a repeated run over 0.07 GB was stopped at 1,504 MB.
Fix: The fees are priced once and kept; the statement and the partner ledger both take these prices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1513 -> 796 s, shuffle 7.97 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 0.80 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5471 -> 3007 s, shuffle 48.01 -> 17.75 GB, spill 0.00 -> 0.00 GB, read 11.45 -> 4.77 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 791 -> 791 MB; with hot keys, at 1 GB of input CPU 1322 -> 975 s, shuffle 7.83 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 0.79 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -85,14 +85,16 @@ def tvl_changes(vaults: DataFrame, tokens: DataFrame, state: DataFrame, blocks:
 
 
 def income_statement(transfers: DataFrame, vaults: DataFrame, tokens: DataFrame, state: DataFrame, blocks: DataFrame,
-                     partner_ledger: DataFrame) -> DataFrame:
+                     partner_ledger: DataFrame, prices: DataFrame | None = None) -> DataFrame:
     """Fees of each v2 vault and month in USD, what of them went to partners and what was kept.
 
     Each fee counts at its block's price; ``unpriced`` tells how many had none and so add nothing.
+    ``prices`` (token, block, price) may give these, if they are known.
     """
     month = F.trunc(F.to_date("ts"), "month").alias("month")
     fees = cut_lineage(protocol_fees(transfers, vaults))
-    prices = prices_at(tokens, state, fees.select(F.col("vault").alias("token"), "block"))
+    if prices is None:
+        prices = prices_at(tokens, state, fees.select(F.col("vault").alias("token"), "block"))
     earned = fees.join(prices.withColumnRenamed("token", "vault"), ["vault", "block"], "left").join(blocks, "block").groupBy(
         "vault", month).agg(F.coalesce(F.sum(F.col("protocol_fee") * F.col("price")), F.lit(0.0)).alias("fees_usd"),
                             F.count_if(F.col("price").isNull()).alias("unpriced"))
